@@ -178,9 +178,11 @@ def review_score_distribution(spark: SparkSession, root: str) -> DataFrame:
     counts = reviews_by_state(t).groupBy("state", "review_score").agg(
         F.count(F.lit(1)).alias("n_reviews")
     )
-    totals = counts.groupBy("state").agg(F.sum("n_reviews").alias("state_total"))
-    return counts.join(totals, counts["state"].eqNullSafe(totals["state"]), "left").select(
-        counts["state"],
+    totals = counts.groupBy(F.col("state").alias("_state")).agg(
+        F.sum("n_reviews").alias("state_total")
+    )
+    return counts.join(totals, counts["state"].eqNullSafe(totals["_state"]), "left").select(
+        "state",
         "review_score",
         "n_reviews",
         safe_share(F.col("n_reviews"), F.col("state_total")).alias("share"),
