@@ -28,7 +28,6 @@ from quarry.sources.tables import Tables
 from quarry.streaming.sinks import KeyedTable, stream_table
 
 LATENESS = "61 days"
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def event_time(col: str) -> F.Column:
@@ -37,7 +36,8 @@ def event_time(col: str) -> F.Column:
     Watermarks need an instant; reading the wall clock as UTC keeps day
     windows (aligned to the epoch) on the stored calendar days.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, F.col(col)))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
 
 
 def _run(query_builder, checkpoint: str) -> None:

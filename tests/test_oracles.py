@@ -5,14 +5,15 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, rows_of, same_rows
-from quarry.plans import commerce, film
+from quarry.plans import commerce, film, merge
+from quarry.streaming import jobs as streams
 from quarry.plans.oracles import oracle_queries
 
 ORACLES = oracle_queries()
 
 FUNCTIONS = {
     name: getattr(mod, name)
-    for mod in (commerce, film)
+    for mod in (commerce, film, merge, streams)
     for name in ORACLES
     if hasattr(mod, name)
 }
