@@ -67,12 +67,12 @@ def reviews_by_state(t: Tables, keywords: Sequence[str] | None = None) -> DataFr
     reduced to one boolean in the scan stage.
     """
     cols = ["order_id", "review_score"] + (TEXT_COLS if keywords is not None else [])
-    reviews = t.clean("order_reviews", *cols)
+    reviews = t.clean("order_reviews", *cols, by="order_id")
     if keywords is not None:
         reviews = reviews.select(
             "order_id", "review_score", keyword_hit(TEXT_COLS, keywords).alias("hit")
         )
-    orders = t.clean("shop_orders", "order_id", "customer_id")
+    orders = t.clean("shop_orders", "order_id", "customer_id", by="order_id")
     return customer_states(t, reviews.join(orders, "order_id", "left"))
 
 

@@ -36,6 +36,10 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Paths whose stored schema has been verified in this process.
+_VERIFIED: set[str] = set()
+
+
 class Tables:
     """Input tables stored as ``<root>/<name>.parquet``."""
 
@@ -43,7 +47,6 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.strict = strict
-        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -56,12 +59,13 @@ class Tables:
         than turning into silent NULLs.
         """
         declared = SCHEMAS[name]
-        if self.strict and name not in self._checked:
-            check_schema(name, self.spark.read.parquet(self.path(name)).schema, declared)
-            self._checked.add(name)
+        path = self.path(name)
+        if self.strict and path not in _VERIFIED:
+            check_schema(name, self.spark.read.parquet(path).schema, declared)
+            _VERIFIED.add(path)
         return self.spark.read.schema(declared).parquet(self.path(name))
 
-    def clean(self, name: str, *cols: str) -> DataFrame:
+    def clean(self, name: str, *cols: str, by: str | None = None) -> DataFrame:
         """The table without exact repeated rows, projected to ``cols``.
 
         With no ``cols`` every column is kept.  For keyed tables the key is
@@ -69,6 +73,11 @@ class Tables:
         it was not asked for.  ``movie_roles`` has no key, so its
         projection must be the whole row (or a deliberate coarser set, which
         is then de-duplicated as a set).
+
+        With ``by`` the rows are first hash-partitioned on that key column.
+        The de-duplication then needs no shuffle of its own, and a following
+        join or aggregation on ``by`` reuses the same partitioning: one
+        shuffle of the table instead of two.
         """
         df = self.raw(name)
         wanted = list(cols) or df.columns
@@ -76,10 +85,14 @@ class Tables:
         if name in UNIQUE_KEY_TABLES:
             return df.select(*wanted)
         if key is None:
-            return df.select(*wanted).distinct()
+            return _partitioned(df.select(*wanted), by).distinct()
         # Rows sharing a key are copies, so distinct rows of (key + wanted)
         # are exactly the distinct stored rows.  A plain distinct groups on
         # the projected columns and runs as a hash aggregate.
         extra = [k for k in key if k not in wanted]
-        deduped = df.select(*wanted, *extra).distinct()
+        deduped = _partitioned(df.select(*wanted, *extra), by).distinct()
         return deduped.select(*wanted) if extra else deduped
+
+
+def _partitioned(df: DataFrame, by: str | None) -> DataFrame:
+    return df.repartition(by) if by else df
