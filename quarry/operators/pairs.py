@@ -1,0 +1,124 @@
+"""Top pairs of members that share the most groups, without all pairs of a big group.
+
+Two incidence tables hold distinct ``(g, l)`` and ``(g, r)`` rows: the left
+and right members of each group (the directors and the actors of a movie,
+say).  A pair ``(l, r)`` shares a group when both belong to it, and its
+weight is the number of groups it shares.  The job is the ``k`` pairs of
+largest weight, ties by ``l`` then ``r``.
+
+Listing every pair of every group costs ``|left(g)| * |right(g)|`` rows
+per group, which for one very large group is quadratic in that group's
+size.  So groups are split by that product:
+
+* Light groups (product at most ``heavy_pairs``) list their pairs; each
+  such group adds a bounded number of rows.
+* Heavy groups are never expanded.  Every member is given the sorted list
+  of heavy groups it belongs to (its signature), and two members share
+  exactly ``|sig(l) & sig(r)|`` heavy groups.  Signature pairs that overlap
+  are found by joining on the heavy groups themselves; there are few
+  signatures, not few members.
+
+A pair seen in a light group gets its exact weight from the light count
+plus the overlap of its two signatures.  A pair seen only in heavy groups
+has the weight of its signature pair, so within one signature pair all such
+pairs tie and only the smallest by ``(l, r)`` can reach the top ``k``: the
+first ``k`` left members that still have such a pair, each with its first
+``k + e`` right members, where ``e`` counts the right members it already
+pairs with through light groups.  That bounds the work for a signature pair
+by ``k * (k + e)`` rows whatever the size of its groups.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _signatures(incidence: DataFrame, heavy: DataFrame, member: str, name: str) -> DataFrame:
+    """``(member, name)``: the sorted heavy groups of each member, as a string key."""
+    return (
+        incidence.join(heavy, "g", "left_semi")
+        .groupBy(member)
+        .agg(
+            F.array_join(
+                F.transform(F.array_sort(F.collect_set("g")), lambda x: x.cast("string")), ","
+            ).alias(name)
+        )
+    )
+
+
+def top_cooccurring_pairs(
+    left: DataFrame, right: DataFrame, k: int, heavy_pairs: int = 100_000
+) -> DataFrame:
+    """The ``k`` pairs ``(l, r, n)`` sharing the most groups, ties by ``l``, ``r``.
+
+    ``left`` has distinct ``(g, l)`` rows and ``right`` distinct ``(g, r)``
+    rows.  ``heavy_pairs`` is the largest pair count of a group that is
+    still listed pair by pair.
+    """
+    sizes = (
+        left.groupBy("g").agg(F.count(F.lit(1)).alias("nl"))
+        .join(right.groupBy("g").agg(F.count(F.lit(1)).alias("nr")), "g")
+    )
+    heavy = sizes.filter(F.col("nl") * F.col("nr") > heavy_pairs).select("g")
+
+    light_left = left.join(heavy, "g", "left_anti")
+    light_right = right.join(heavy, "g", "left_anti")
+    light = light_left.join(light_right, "g").groupBy("l", "r").agg(
+        F.count(F.lit(1)).alias("n_light")
+    )
+
+    sig_l = _signatures(left, heavy, "l", "sl")
+    sig_r = _signatures(right, heavy, "r", "sr")
+    groups_l = sig_l.select("sl").distinct().select("sl", F.explode(F.split("sl", ",")).alias("g"))
+    groups_r = sig_r.select("sr").distinct().select("sr", F.explode(F.split("sr", ",")).alias("g"))
+    overlap = (
+        groups_l.join(groups_r, "g")
+        .groupBy("sl", "sr")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+
+    # Pairs seen in a light group whose members also share heavy groups.
+    # Only members of heavy groups take part, so this is a small slice of
+    # the light pairs.
+    seen_heavy = (
+        light_left.join(sig_l, "l", "left_semi")
+        .join(light_right.join(sig_r, "r", "left_semi"), "g")
+        .groupBy("l", "r")
+        .agg(F.count(F.lit(1)).alias("n_light"))
+        .join(sig_l, "l")
+        .join(sig_r, "r")
+        .join(overlap, ["sl", "sr"])
+    )
+    exact = light.join(seen_heavy.select("l", "r", "c"), ["l", "r"], "left").select(
+        "l", "r", (F.col("n_light") + F.coalesce("c", F.lit(0))).alias("n")
+    )
+
+    # Pairs seen only in heavy groups, smallest first within each signature pair.
+    already = seen_heavy.groupBy("l", "sr").agg(F.count(F.lit(1)).alias("e"))
+    most_seen = already.agg(F.max("e")).first()[0]
+    depth = k + int(most_seen or 0)
+    block_size = sig_r.groupBy("sr").agg(F.count(F.lit(1)).alias("n_sr"))
+    by_left = Window.partitionBy("sl", "sr").orderBy("l")
+    lead = (
+        sig_l.join(overlap, "sl")
+        .join(already, ["l", "sr"], "left")
+        .join(block_size, "sr")
+        .withColumn("e", F.coalesce("e", F.lit(0)))
+        .filter(F.col("e") < F.col("n_sr"))
+        .withColumn("_pos", F.row_number().over(by_left))
+        .filter(F.col("_pos") <= k)
+        .select("l", "sr", "c", "e")
+    )
+    by_right = Window.partitionBy("sr").orderBy("r")
+    first_right = (
+        sig_r.withColumn("_pos", F.row_number().over(by_right)).filter(F.col("_pos") <= depth)
+    )
+    unseen = (
+        lead.join(first_right, "sr")
+        .filter(F.col("_pos") <= F.lit(k) + F.col("e"))
+        .join(seen_heavy.select("l", "r"), ["l", "r"], "left_anti")
+        .select("l", "r", F.col("c").alias("n"))
+    )
+
+    return exact.unionByName(unseen).orderBy(F.desc("n"), "l", "r").limit(k)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import safe_share
 from quarry.functions.text import fold
 from quarry.functions.time import century_decade_label, decade
+from quarry.operators.pairs import top_cooccurring_pairs
 from quarry.operators.relational import folded_counts, rank_within, top_k
 from quarry.sources.tables import Tables
 
@@ -562,6 +563,29 @@ def top_actors_by_decade(spark: SparkSession, root: str, n: int = 10) -> DataFra
     )
 
 
+def director_actor_pairs(
+    spark: SparkSession, root: str, k: int = 100, heavy_pairs: int = 100_000
+) -> DataFrame:
+    """The ``k`` director and actor pairs sharing the most movies.
+
+    A pair shares a movie when the director is in its ``director_ids`` and
+    the actor has a credit in it; actor ids missing from ``actors`` count.
+    Movies whose directors times credited actors exceed ``heavy_pairs`` are
+    never expanded pair by pair (see ``quarry.operators.pairs``).
+    """
+    t = Tables(spark, root)
+    directed = t.raw("movies").select(
+        F.col("id").alias("g"), F.explode(distinct_ids("director_ids")).alias("l")
+    )
+    cast = t.clean("movie_roles", "movie_id", "actor_id").select(
+        F.col("movie_id").alias("g"), F.col("actor_id").alias("r")
+    )
+    return top_cooccurring_pairs(directed, cast, k, heavy_pairs).select(
+        F.col("l").alias("director_id"), F.col("r").alias("actor_id"),
+        F.col("n").cast("bigint").alias("n_movies"),
+    )
+
+
 def approx_distinct_actors_by_decade(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct credited actors per decade (HyperLogLog++ sketch)."""
     t = Tables(spark, root)
