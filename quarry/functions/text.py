@@ -49,6 +49,16 @@ def fold(col: Column | str) -> Column:
     return F.translate(F.lower(c), source, target)
 
 
+def fold_sql(expr: str) -> str:
+    """The SQL text of ``fold`` applied to the SQL expression ``expr``."""
+    source, target = _accent_table()
+
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    return f"translate(lower({expr}), {quoted(source)}, {quoted(target)})"
+
+
 def fold_literal(text: str) -> str:
     """The Python-side fold of a parameter, matching ``fold`` on a column."""
     source, target = _accent_table()

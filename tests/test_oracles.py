@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, rows_of, same_rows
-from quarry.plans import commerce, film, merge
+from quarry.plans import commerce, film, merge, procedures
 from quarry.streaming import jobs as streams
 from quarry.plans.oracles import oracle_queries
 
@@ -17,6 +17,7 @@ FUNCTIONS = {
     for name in ORACLES
     if hasattr(mod, name)
 }
+FUNCTIONS["parameterized_query"] = procedures.average_review_call
 
 ORDERED = {"keyword_top_states", "keyword_largest_lift", "genres_per_movie"}
 
