@@ -1,0 +1,60 @@
+"""Top co-occurring pairs match a brute-force count over every pair."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+import pytest
+
+from quarry.operators.pairs import top_cooccurring_pairs
+
+
+def _incidence(seed: int):
+    """Made-up groups: many small ones and one with most members on both sides."""
+    rng = random.Random(seed)
+    left, right = set(), set()
+    for g in range(40):
+        for _ in range(rng.randint(0, 3)):
+            left.add((g, rng.randint(1, 12)))
+        for _ in range(rng.randint(0, 6)):
+            right.add((g, rng.randint(1, 30)))
+    for lid in range(1, 9):
+        left.add((99, lid))
+    for rid in range(1, 28):
+        right.add((99, rid))
+    # A second large group sharing some members with the first.
+    for lid in range(4, 11):
+        left.add((98, lid))
+    for rid in range(10, 30):
+        right.add((98, rid))
+    return sorted(left), sorted(right)
+
+
+def _brute(left, right, k):
+    by_group = {}
+    for g, r in right:
+        by_group.setdefault(g, []).append(r)
+    counts = Counter()
+    for g, l in left:
+        for r in by_group.get(g, []):
+            counts[(l, r)] += 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))
+    return [(l, r, n) for (l, r), n in ranked[:k]]
+
+
+@pytest.mark.parametrize("seed", [1])
+@pytest.mark.parametrize("heavy_pairs", [0, 20, 10_000])
+@pytest.mark.parametrize("k", [1, 7, 60, 1000])
+def test_matches_brute_force(spark, seed, heavy_pairs, k):
+    left, right = _incidence(seed)
+    ldf = spark.createDataFrame(left, "g long, l long")
+    rdf = spark.createDataFrame(right, "g long, r long")
+    got = [tuple(r) for r in top_cooccurring_pairs(ldf, rdf, k, heavy_pairs).collect()]
+    assert got == _brute(left, right, k)
+
+
+def test_empty_sides(spark):
+    ldf = spark.createDataFrame([(1, 1)], "g long, l long")
+    rdf = spark.createDataFrame([(2, 5)], "g long, r long")
+    assert top_cooccurring_pairs(ldf, rdf, 5, 0).collect() == []
