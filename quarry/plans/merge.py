@@ -25,8 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarry.plans.load import default_output
-from quarry.sources.tables import Tables
 
 APPLIED = StructType([StructField("batch", StringType(), False)])
 
@@ -83,18 +81,15 @@ class MergedTable:
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def daily_order_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Raw order rows tagged with their purchase date as the batch id (ISO text sorts by date)."""
-    orders = Tables(spark, root).raw("shop_orders")
-    return orders.withColumn(
-        "batch", F.date_format(F.to_date("order_purchase_timestamp"), "yyyy-MM-dd")
-    )
+def merge_batches(
+    spark: SparkSession, batches: DataFrame, out: str, keys: list[str], batch_col: str = "batch"
+) -> DataFrame:
+    """Apply the pending batches of ``batches`` to the keyed table at ``out``; return it.
 
-
-def orders_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the orders, one batch per purchase day, into a keyed table and return it."""
-    target = out or default_output(spark, "orders_merge", root)
-    table = MergedTable(spark, target, ["order_id"])
-    table.apply(daily_order_batches(spark, root))
-    columns = Tables(spark, root).raw("shop_orders").columns
+    The result has the columns of ``batches`` without ``batch_col``, one row
+    per key: the row from the key's newest applied batch.
+    """
+    table = MergedTable(spark, out, keys)
+    table.apply(batches, batch_col)
+    columns = [c for c in batches.columns if c != batch_col]
     return table.current().select(*columns)
