@@ -32,3 +32,26 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     progress; without it each call gets a fresh folder.
     """
     return f"{shared_dir(spark)}/quarry/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def scale_conf(input_bytes: int, total_cores: int, partition_mb: int = 128) -> dict[str, str]:
+    """Settings that size tasks for an input of ``input_bytes`` on ``total_cores``.
+
+    Scan splits of ``partition_mb`` keep each task's input well inside an
+    executor core's share of memory; the shuffle starts with enough
+    partitions for every core to get several (or one per scan split, when
+    that is more), and adaptive execution then coalesces small ones and
+    splits skewed join partitions at run time.  Apply with
+    ``SparkSession.builder.config(map=scale_conf(...))`` or ``spark.conf.set``.
+    """
+    splits = max(1, input_bytes // (partition_mb << 20))
+    shuffle = max(3 * total_cores, min(splits, 200_000))
+    return {
+        "spark.sql.files.maxPartitionBytes": f"{partition_mb}m",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{partition_mb}m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
