@@ -561,6 +561,86 @@ def state_customer_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: delivered orders holding its items, mean days to deliver, share late.
+
+    An order counts once per seller however many of that seller's items it
+    holds; late means delivered on a later calendar day than estimated.
+    Items are reduced to distinct ``(order_id, seller_id)`` before the join,
+    so a very large order reaches it as one row per seller.
+    """
+    t = Tables(spark, root)
+    sold = t.raw("order_items").select("order_id", "seller_id").distinct()
+    orders = t.clean(
+        "shop_orders", "order_id", "order_purchase_timestamp",
+        "order_delivered_customer_date", "order_estimated_delivery_date",
+    ).filter(F.col("order_delivered_customer_date").isNotNull())
+    days = F.timestamp_diff(
+        "MICROSECOND", F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    ) / F.lit(86400.0 * 1e6)
+    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    delivered = orders.select("order_id", days.alias("days"), late.alias("late"))
+    return sold.join(delivered, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_delivered"),
+        F.avg("days").alias("mean_days"),
+        safe_share(F.count_if("late"), F.count(F.lit(1))).alias("late_share"),
+    )
+
+
+def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer state: buyers, buyers with two or more orders, and their share.
+
+    A buyer is a ``customer_unique_id``; each order is placed in the state of
+    its customer row, and a buyer counts in every state it ordered from,
+    with the orders placed there.  Orders are counted per (state, buyer)
+    first, so the final aggregate sees one row per buyer and state.
+    """
+    t = Tables(spark, root)
+    orders = customer_states(t, t.raw("shop_orders").select("order_id", "customer_id"))
+    buyers = t.raw("customers").select("customer_id", "customer_unique_id")
+    per_buyer = (
+        orders.join(buyers, "customer_id", "left")
+        .filter(F.col("customer_unique_id").isNotNull())
+        .groupBy("state", "customer_unique_id")
+        .agg(F.count_distinct("order_id").alias("n_orders"))
+    )
+    return per_buyer.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_buyers"),
+        F.count_if(F.col("n_orders") >= 2).alias("n_repeat_buyers"),
+        safe_share(F.count_if(F.col("n_orders") >= 2), F.count(F.lit(1))).alias("repeat_share"),
+    )
+
+
+def category_review_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and mean score per English category and month of purchase.
+
+    A review counts once for every category its order holds, however many
+    items of that category; untranslated categories are left out.  The
+    order-to-category list is made distinct before it meets the reviews.
+    """
+    t = Tables(spark, root)
+    order_cats = (
+        t.raw("order_items").select("order_id", "product_id")
+        .join(t.raw("products").select("product_id", F.col("product_category_name_english")
+                                       .alias("category")), "product_id")
+        .filter(F.col("category").isNotNull())
+        .select("order_id", "category")
+        .distinct()
+    )
+    months = t.clean("shop_orders", "order_id", "order_purchase_timestamp").select(
+        "order_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month")
+    )
+    reviews = t.clean("order_reviews", "order_id", "review_id", "review_score").filter(
+        F.col("review_score").isNotNull()
+    )
+    return (
+        reviews.join(months, "order_id")
+        .join(order_cats, "order_id")
+        .groupBy("category", "month")
+        .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("mean_score"))
+    )
+
+
 def approx_distinct_buyers_by_state(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per customer state (HyperLogLog++ sketch).
 
