@@ -586,6 +586,29 @@ def director_actor_pairs(
     )
 
 
+def director_genre_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per director and genre: movies of the director listing it, and their share.
+
+    Directors are the ids in the movies' ``director_ids`` lists, whether or
+    not ``directors`` names them; the share is over all of the director's
+    movies, those without genres included.  A movie has at most a handful of
+    genres, so the movie join adds a few rows per directing credit.
+    """
+    t = Tables(spark, root)
+    movies = t.raw("movies")
+    directed = movies.select(
+        F.col("id").alias("movie_id"), F.explode(distinct_ids("director_ids")).alias("director_id")
+    )
+    totals = directed.groupBy("director_id").agg(F.count(F.lit(1)).alias("n_directed"))
+    per_genre = directed.join(movie_genres(t, movies), "movie_id").groupBy(
+        "director_id", "genre"
+    ).agg(F.count(F.lit(1)).alias("n_movies"))
+    return per_genre.join(totals, "director_id").select(
+        "director_id", "genre", "n_movies", "n_directed",
+        safe_share(F.col("n_movies"), F.col("n_directed")).alias("genre_share"),
+    )
+
+
 def approx_distinct_actors_by_decade(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct credited actors per decade (HyperLogLog++ sketch)."""
     t = Tables(spark, root)
