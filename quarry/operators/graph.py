@@ -131,8 +131,8 @@ def comembership_rank(
     member: str = "member",
     group: str = "group",
     damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_iterations: int = 200,
+    tolerance: float = 1e-7,
+    max_iterations: int = 300,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank of the weighted co-membership graph, without building it.
@@ -143,8 +143,15 @@ def comembership_rank(
     which equals ``sum over b's groups g of X(g) - n(b) x(b)`` with
     ``x(a) = s(a) / W(a)``, ``X(g)`` the sum of ``x`` over g's members and
     ``n(b)`` b's number of groups.  Members without links spread their rank
-    evenly.  Iterates until the L1 change is below ``tolerance``.
-    Returns ``(member, score)`` with scores summing to 1.
+    evenly.  Returns ``(member, score)`` with scores summing to 1.
+
+    The iteration starts from the random walk's own stationary vector
+    (proportional to ``W``) blended with the uniform jump, which is already
+    close to the answer, and stops when no member's score changes by more
+    than ``tolerance`` of its value in one step.  Each step is two
+    aggregations through the groups plus one small aggregate read back to
+    the driver (the largest relative change and the linkless members'
+    total, together).
     """
     pairs = incidence.select(F.col(member).alias("m"), F.col(group).alias("g")).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -156,33 +163,43 @@ def comembership_rank(
         .agg(F.sum(F.col("size") - 1).cast("double").alias("w"), F.count(F.lit(1)).alias("k"))
     )
     stepper = _Stepper(checkpoint_every)
-    n_nodes = degree.count()
+    totals = degree.agg(F.count(F.lit(1)), F.sum("w"), F.count_if(F.col("w") <= 0)).first()
+    n_nodes, total_w, n_linkless = int(totals[0]), float(totals[1] or 0.0), int(totals[2])
     if n_nodes == 0:
         pairs.unpersist()
         return degree.select(F.col("m").alias(member), F.lit(0.0).alias("score"))
-    state = stepper.advance(degree.withColumn("s", F.lit(1.0 / n_nodes)))
     teleport = (1.0 - damping) / n_nodes
+    if total_w > 0:
+        linked_mass = 1.0 - n_linkless / n_nodes
+        start = F.when(
+            F.col("w") > 0, F.lit(linked_mass) * F.col("w") / F.lit(total_w)
+        ).otherwise(F.lit(1.0 / n_nodes))
+    else:
+        start = F.lit(1.0 / n_nodes)
+    state = stepper.advance(degree.withColumn("s", start))
+    dangling = state.filter(F.col("w") <= 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
-        x = state.select("m", F.when(F.col("w") > 0, F.col("s") / F.col("w")).otherwise(0.0).alias("x"))
-        per_group = pairs.join(x, "m").groupBy("g").agg(F.sum("x").alias("X"))
+        x = F.when(F.col("w") > 0, F.col("s") / F.col("w")).otherwise(F.lit(0.0))
+        per_group = pairs.join(state.select("m", x.alias("x")), "m").groupBy("g").agg(
+            F.sum("x").alias("X")
+        )
         inflow = pairs.join(per_group, "g").groupBy("m").agg(F.sum("X").alias("into"))
-        dangling = state.filter(F.col("w") <= 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).scalar()
-        new = (
-            state.join(inflow, "m", "left")
-            .join(x, "m")
-            .select(
-                "m", "w", "k",
-                (F.lit(teleport) + F.lit(damping) * (
-                    F.coalesce(F.col("into"), F.lit(0.0)) - F.col("k") * F.col("x")
-                    + dangling / F.lit(float(n_nodes))
-                )).alias("s"),
-                F.col("s").alias("_old"),
-            )
+        new = state.join(inflow, "m", "left").select(
+            "m", "w", "k",
+            (F.lit(teleport) + F.lit(damping) * (
+                F.coalesce(F.col("into"), F.lit(0.0)) - F.col("k") * x
+                + F.lit(dangling / n_nodes)
+            )).alias("s"),
+            F.col("s").alias("_old"),
         )
         new = stepper.advance(new)
-        change = new.agg(F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0]
+        step = new.agg(
+            F.max(F.abs(F.col("s") - F.col("_old")) / F.col("s")),
+            F.coalesce(F.sum(F.when(F.col("w") <= 0, F.col("s"))), F.lit(0.0)),
+        ).first()
         state = new.drop("_old")
-        if change is None or change < tolerance:
+        dangling = step[1]
+        if step[0] is None or step[0] < tolerance:
             break
     pairs.unpersist()
     return state.select(F.col("m").alias(member), F.col("s").alias("score"))
