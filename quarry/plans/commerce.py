@@ -733,6 +733,29 @@ def seller_review_avg(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def seller_review_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Scored reviews and mean score per seller and quarter of purchase.
+
+    As ``seller_review_avg``, a review counts once per seller of its order;
+    the quarter is that of the order's purchase, given as its first day.
+    Sellers whose scores fall show as a falling mean across quarters.
+    """
+    t = Tables(spark, root)
+    order_sellers = t.raw("order_items").select("order_id", "seller_id").distinct()
+    quarters = t.clean("shop_orders", "order_id", "order_purchase_timestamp").select(
+        "order_id", F.trunc(F.to_date("order_purchase_timestamp"), "quarter").alias("quarter")
+    )
+    reviews = t.clean("order_reviews", "order_id", "review_score").filter(
+        F.col("review_score").isNotNull()
+    )
+    return (
+        reviews.join(quarters, "order_id")
+        .join(order_sellers, "order_id")
+        .groupBy("seller_id", "quarter")
+        .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("mean_score"))
+    )
+
+
 def word_score_lift(spark: SparkSession, root: str, min_reviews: int = 20) -> DataFrame:
     """Per word of review messages: reviews using it, their mean score and its lift.
 
