@@ -1,8 +1,8 @@
 """Named, parameterised queries that SQL users call by name.
 
-The review script defines a stored procedure, "mean review score for one
-state, product category and purchase year", and then calls it with
-arguments.  Here that procedure is a Spark SQL table function:
+"Mean review score for one state, product category and purchase year" is
+a question analysts ask again and again with new arguments, so it is also
+offered as a named procedure: a Spark SQL table function,
 
     SELECT * FROM average_review_<tag>(:state_name, :category, :year, :status)
 

@@ -1,5 +1,5 @@
-"""End-to-end reports: each runs one of the original analysis scripts as a job
-that writes its results.
+"""End-to-end reports: each runs one analysis workflow from start to finish as
+a job that writes its results.
 
 Outputs go below the shared checkpoint folder (or an explicit ``out``) and
 are written in overwrite mode, so a rerun replaces an earlier run whole.
@@ -83,7 +83,7 @@ def window_totals_report(
 
 
 def film_recap_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The film script's headline figures as ``(metric, value)`` rows."""
+    """The film catalog's headline figures as ``(metric, value)`` rows."""
     t = Tables(spark, root)
     movies = t.raw("movies")
     n_dirs = F.size(film.distinct_ids("director_ids"))
