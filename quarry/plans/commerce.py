@@ -378,7 +378,7 @@ def cohort_customer_cities(spark: SparkSession, root: str, **params) -> DataFram
 
 
 def cohort_seller_cities_correlated(spark: SparkSession, root: str, **params) -> DataFrame:
-    """The literal form of the seller-city question.
+    """Seller cities as the correlated-subquery form of the question returns them.
 
     When the innermost subquery reads a zip column that only ``geo`` has, it
     binds to the outer geo row, so the test degenerates to "some seller in
