@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
 import pytest
 
@@ -10,7 +10,8 @@ from compare import duck, rows_of
 from conftest import data_root
 from quarry.plans import commerce, film
 
-SQL = Path(__file__).parent / "sql"
+# Exact answers that the estimates approximate, kept beside the analyses.
+SQL = resources.files("quarry.plans").joinpath("sql", "exact")
 
 
 @pytest.mark.parametrize(
@@ -24,7 +25,7 @@ SQL = Path(__file__).parent / "sql"
 def test_distinct_estimates(spark, fn, sql, folder):
     root = f"{data_root()}/{folder}"
     got = {r[0]: r[1] for r in rows_of(fn(spark, root))}
-    _, exact = duck(root, (SQL / sql).read_text())
+    _, exact = duck(root, SQL.joinpath(sql).read_text(encoding="utf-8"))
     want = {r[0]: r[1] for r in exact}
     assert set(got) == set(want)
     for key, n in want.items():
