@@ -641,6 +641,37 @@ def category_review_trend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def state_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer state and English category: items, revenue and their shares.
+
+    Shares are percentages of the state's items and item revenue.  Items of
+    untranslated categories form a NULL category; items whose order or
+    customer has no known state form a NULL state.  Items are aggregated to
+    one row per (order, category) before the customer lookups, and the state
+    totals are an aggregate of the result joined back.
+    """
+    t = Tables(spark, root)
+    items = t.clean("order_items", "order_id", "order_item_id", "product_id", "price")
+    products = t.raw("products").select(
+        "product_id", F.col("product_category_name_english").alias("category")
+    )
+    per_order = items.join(products, "product_id", "left").groupBy("order_id", "category").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_v")
+    )
+    orders = t.clean("shop_orders", "order_id", "customer_id")
+    mix = customer_states(t, per_order.join(orders, "order_id", "left")).groupBy(
+        "state", "category"
+    ).agg(F.sum("_n").alias("n_items"), F.sum("_v").cast(DecimalType(22, 2)).alias("revenue"))
+    totals = mix.groupBy(F.col("state").alias("_state")).agg(
+        F.sum("n_items").alias("_ni"), F.sum("revenue").alias("_nv")
+    )
+    return mix.join(totals, F.col("state").eqNullSafe(F.col("_state"))).select(
+        "state", "category", "n_items", "revenue",
+        safe_share(F.col("n_items"), F.col("_ni")).alias("item_share"),
+        safe_share(F.col("revenue"), F.col("_nv")).alias("revenue_share"),
+    )
+
+
 def approx_distinct_buyers_by_state(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per customer state (HyperLogLog++ sketch).
 
