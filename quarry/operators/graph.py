@@ -32,11 +32,16 @@ class _Stepper:
         self.current: DataFrame | None = None
 
     def advance(self, df: DataFrame) -> DataFrame:
+        # The new state is built (cached or checkpointed) before the old one
+        # is released: it is computed from the old one, and releasing that
+        # first would make every step recompute the chain back to the last
+        # checkpoint.
         self.step += 1
         if self.step % self.every == 0:
             nxt = df.checkpoint(eager=True)
         else:
             nxt = df.persist(StorageLevel.MEMORY_AND_DISK)
+            nxt.count()
         if self.current is not None:
             self.current.unpersist()
         self.current = nxt
