@@ -57,3 +57,9 @@ def test_reviews_scanned_once_for_keyword_lift(spark, sf001):
 def test_no_python_in_the_plan(spark, sf001, fn):
     plan = plan_of(fn(spark, sf001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_pair_ranking_cuts_ranks_below_the_shuffle(spark, sf001):
+    plan = plan_of(film.director_actor_pairs(spark, sf001))
+    assert "WindowGroupLimit" in plan and "TakeOrderedAndProject" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
