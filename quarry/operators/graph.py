@@ -18,6 +18,8 @@ the last checkpoint rather than from the first iteration.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,39 +50,60 @@ class _Stepper:
         return nxt
 
 
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Smallest node reachable from each node of an undirected edge list.
+
+    Alternates two star steps until the edges stop changing: every node hands
+    its larger neighbours, then its smaller ones, to the smallest node it
+    knows.  Each round at least halves long chains, so their length costs
+    rounds only logarithmically, and the edge list never grows.  Every round
+    is checkpointed to the session's reliable checkpoint folder.  Returns
+    ``(node, label)`` for each node of an edge; self-links keep lone nodes.
+    """
+    nodes = edges.select(F.explode(F.array(F.col(a), F.col(b))).alias("node")).distinct()
+    links = edges.select(
+        F.greatest(F.col(a), F.col(b)).alias("u"), F.least(F.col(a), F.col(b)).alias("v")
+    ).filter("u <> v").distinct().checkpoint(eager=True)
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        links = (
+            both.join(smallest, "u").filter("v > u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        )
+        smallest = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = (
+            links.join(smallest, "u")
+            .select(F.explode(F.array(
+                F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v"))
+            )).alias("e")).select("e.u", "e.v").filter("u <> v").distinct()
+            .checkpoint(eager=True)
+        )
+        state = tuple(links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        ).first())
+        if state == before:
+            break
+        before = state
+    return nodes.join(links, nodes["node"] == links["u"], "left").select(
+        "node", F.coalesce("v", "node").alias("label")
+    )
+
+
 def component_labels(
-    incidence: DataFrame,
-    member: str = "member",
-    group: str = "group",
-    max_iterations: int = 1000,
-    checkpoint_every: int = 3,
+    incidence: DataFrame, member: str = "member", group: str = "group"
 ) -> DataFrame:
     """Smallest member id reachable from each member through shared groups.
 
-    ``incidence`` holds distinct ``(member, group)`` rows.  Labels start as
-    the members' own ids; each round gives every group the smallest label of
-    its members and every member the smallest label of its groups, until no
-    label changes.  Returns ``(member, label)``.
+    ``incidence`` holds distinct ``(member, group)`` rows.  Every member is
+    linked to its group's smallest member, one edge per membership, and the
+    components of those edges are the answer.  Returns ``(member, label)``.
     """
-    pairs = incidence.select(F.col(member).alias("m"), F.col(group).alias("g")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    stepper = _Stepper(checkpoint_every)
-    labels = stepper.advance(pairs.select("m").distinct().select("m", F.col("m").alias("label")))
-    for _ in range(max_iterations):
-        group_min = pairs.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        offered = pairs.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("offer"))
-        updated = labels.join(offered, "m", "left").select(
-            "m",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated = stepper.advance(updated)
-        labels = updated.select("m", "label")
-        if updated.filter(F.col("changed")).limit(1).count() == 0:
-            break
-    pairs.unpersist()
-    return labels.select(F.col("m").alias(member), F.col("label"))
+    pairs = incidence.select(F.col(member).alias("m"), F.col(group).alias("g"))
+    smallest = pairs.groupBy("g").agg(F.min("m").alias("first"))
+    found = connected_components(pairs.join(smallest, "g"), "m", "first")
+    return found.select(F.col("node").alias(member), "label")
 
 
 def hop_distances(
@@ -88,7 +111,6 @@ def hop_distances(
     source,
     member: str = "member",
     group: str = "group",
-    max_hops: int = 1000,
     checkpoint_every: int = 3,
 ) -> DataFrame:
     """Fewest shared-group steps from ``source`` to every reachable member.
@@ -101,32 +123,27 @@ def hop_distances(
     pairs = incidence.select(F.col(member).alias("m"), F.col(group).alias("g")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    stepper = _Stepper(checkpoint_every)
-    seen = stepper.advance(
-        pairs.filter(F.col("m") == F.lit(source)).select("m").distinct()
-        .select("m", F.lit(0).alias("distance"))
+    frontier = (
+        pairs.filter(F.col("m") == F.lit(source)).select("m").distinct().checkpoint(eager=True)
     )
-    seen_groups = pairs.limit(0).select("g")
-    frontier = seen.select("m")
-    for hop in range(1, max_hops + 1):
+    seen = frontier.select("m", F.lit(0).alias("distance"))
+    seen_groups = pairs.limit(0).select("g").checkpoint(eager=True)
+    for hop in itertools.count(1):
         groups = (
             pairs.join(frontier, "m", "left_semi").select("g").distinct()
-            .join(seen_groups, "g", "left_anti")
+            .join(seen_groups, "g", "left_anti").checkpoint(eager=True)
         )
-        reached = (
+        frontier = (
             pairs.join(groups, "g", "left_semi").select("m").distinct()
-            .join(seen.select("m"), "m", "left_anti")
+            .join(seen.select("m"), "m", "left_anti").checkpoint(eager=True)
         )
-        reached = reached.persist(StorageLevel.MEMORY_AND_DISK)
-        if reached.limit(1).count() == 0:
-            reached.unpersist()
+        if frontier.isEmpty():
             break
         seen_groups = seen_groups.unionByName(groups)
+        seen = seen.unionByName(frontier.select("m", F.lit(hop).alias("distance")))
         if hop % checkpoint_every == 0:
-            seen_groups = seen_groups.checkpoint(eager=True)
-        seen = stepper.advance(seen.unionByName(reached.select("m", F.lit(hop).alias("distance"))))
-        frontier.unpersist()
-        frontier = reached
+            seen_groups = seen_groups.coalesce(pairs.rdd.getNumPartitions()).checkpoint(eager=True)
+            seen = seen.coalesce(pairs.rdd.getNumPartitions()).checkpoint(eager=True)
     pairs.unpersist()
     return seen.select(F.col("m").alias(member), F.col("distance").cast("int"))
 
@@ -137,7 +154,6 @@ def comembership_rank(
     group: str = "group",
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    max_iterations: int = 300,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank of the weighted co-membership graph, without building it.
@@ -183,7 +199,7 @@ def comembership_rank(
         start = F.lit(1.0 / n_nodes)
     state = stepper.advance(degree.withColumn("s", start))
     dangling = state.filter(F.col("w") <= 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
+    while True:
         x = F.when(F.col("w") > 0, F.col("s") / F.col("w")).otherwise(F.lit(0.0))
         per_group = pairs.join(state.select("m", x.alias("x")), "m").groupBy("g").agg(
             F.sum("x").alias("X")

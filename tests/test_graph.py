@@ -107,6 +107,24 @@ def test_components_match_brute_force(made_up):
     assert got == _brute_components(rows)
 
 
+def test_long_chain_is_one_component_with_every_distance(spark):
+    # Member i shares group i with member i + 1.
+    n = 100
+    rows = [(i, i) for i in range(n)] + [(i + 1, i) for i in range(n)]
+    chain = spark.createDataFrame(rows, "member long, group long")
+    labels = component_labels(chain).collect()
+    assert len(labels) == n + 1 and {r.label for r in labels} == {0}
+
+
+def test_every_hop_of_a_chain_is_found(spark):
+    n = 12
+    rows = [(i, i) for i in range(n)] + [(i + 1, i) for i in range(n)]
+    chain = spark.createDataFrame(rows, "member long, group long")
+    assert {r.member: r.distance for r in hop_distances(chain, 0).collect()} == {
+        i: i for i in range(n + 1)
+    }
+
+
 @pytest.mark.parametrize("source", [1, 200, 999])
 def test_distances_match_breadth_first_search(made_up, source):
     rows, df = made_up
