@@ -96,13 +96,19 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
 
 
 def count_over_corpus(
-    blocks: DataFrame, keys: Callable[[pa.RecordBatch], KeyCounts], keys_per_range: int = KEYS_PER_RANGE
-) -> DataFrame:
+    blocks: DataFrame,
+    keys: Callable[[pa.RecordBatch], KeyCounts],
+    path: str,
+    tally: Callable[[np.ndarray, np.ndarray], list[int]] | None = None,
+    keys_per_range: int = KEYS_PER_RANGE,
+) -> tuple[DataFrame, list[int]]:
     """``blocks`` with ``totals``: corpus-wide counts of the keys each block holds.
 
     ``keys`` returns a block's distinct keys in ascending order with their
     counts (zero asks for a total without adding to it).  Read ``totals``
-    with ``corpus_totals``; it lines up with those keys.
+    with ``corpus_totals``; it lines up with those keys.  ``tally`` reduces
+    distinct keys and their totals to a few numbers, which are summed over
+    the corpus and returned beside the blocks.  Answers are stored at ``path``.
     """
     size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     ranges = int(size // (6 * keys_per_range)) + 1
@@ -129,26 +135,32 @@ def count_over_corpus(
     def answer(asked: pa.Table) -> pa.Table:
         wanted = [np.cumsum(_from_planes(x, np.uint64), dtype=np.uint64) for x in asked["wanted"].to_pylist()]
         counts = np.concatenate([_from_planes(x, np.uint32) for x in asked["counts"].to_pylist()])
-        (_, totals), place = add_up(np.concatenate(wanted), counts.astype(np.int64))
+        (distinct, totals), place = add_up(np.concatenate(wanted), counts.astype(np.int64))
         found = np.split(totals[place], np.cumsum([len(x) for x in wanted])[:-1])
+        tallies = [tally(distinct, totals) if tally else []] + [[]] * (len(wanted) - 1)
         return pa.table(
             {
                 "block": asked["block"],
                 "key_range": asked["key_range"],
                 "found": pa.array([_planes(x) for x in found], pa.binary()),
+                "tally": pa.array(tallies, pa.list_(pa.int64())),
             }
         )
 
-    answers = (
+    (
         blocks.select("block", "rows")
         .mapInArrow(ask, "block string, key_range long, wanted binary, counts binary")
         .repartition(ranges, "key_range")
         .groupBy("key_range")
-        .applyInArrow(answer, "block string, key_range long, found binary")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("key_range", "found"))).alias("totals"))
+        .applyInArrow(answer, "block string, key_range long, found binary, tally array<long>")
+        .write.parquet(path)
     )
-    return blocks.join(answers, "block", "left").select("block", "rows", "totals")
+    answers = blocks.sparkSession.read.parquet(path)
+    sums = answers.select(F.posexplode("tally")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()
+    per_block = answers.groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("key_range", "found"))).alias("totals")
+    )
+    return blocks.join(per_block, "block", "left").select("block", "rows", "totals"), [x[1] for x in sums]
 
 
 def corpus_totals(row: dict) -> np.ndarray:

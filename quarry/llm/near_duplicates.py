@@ -98,7 +98,8 @@ def profiles(docs: DataFrame, folder: str, words: int, percent: int) -> DataFram
 
     blocks = write_blocks(docs, f"{folder}/blocks")
     kinds = ", ".join(f"{name} long" for name in BITMAP)
-    count_over_corpus(blocks, keys).mapInArrow(
+    counted, _ = count_over_corpus(blocks, keys, f"{folder}/spread")
+    counted.mapInArrow(
         profile,
         "id long, n_shingles long, n_shared long, must_share long, same_set binary, "
         f"shingles binary, prefix array<long>, {kinds}",

@@ -7,9 +7,11 @@ document or page id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.decontamination import find_passages, word_count
+from quarry.llm.language_model import score_texts
 from quarry.llm.near_duplicates import near_duplicate_groups
 
 
@@ -17,8 +19,38 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _fold(id_col: str, folds: int) -> Column:
+    """A fixed fold for each id, the same on every run and in every table."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, named by its smallest doc_id."""
     return near_duplicate_groups(_table(spark, root, "documents")).select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")
     )
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents repeat ten or more words of a benchmark item, and of which items."""
+    found = find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    n_hit = word_count("spans")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of them is kept out of the model."""
+    held_out = F.coalesce(_fold("doc_id", 5) == 1, F.lit(False))
+    docs = _table(spark, root, "documents")
+    scored = score_texts(docs.select(F.col("doc_id").alias("id"), "text", (_fold("doc_id", 5) != 1).alias("learn")))
+    return scored.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        F.col("unigram_score").alias("base_score"), "score",
+    )
