@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import text_buffer
 
-TEXT_BYTES = 6 << 20
-KEYS_PER_RANGE = 1 << 20
+TEXT_BYTES = 3 << 20
+KEYS_PER_RANGE = 1 << 19
 _ZSTD = pa.ipc.IpcWriteOptions(compression="zstd")
 
 # Distinct keys of a block in ascending order, and the count of each.
