@@ -21,7 +21,9 @@ def rounded_mean(total: Column, n: Column, scale_in: int, scale_out: int = 2,
         raise ValueError("the sum must not carry more decimals than the result")
     units = (total * F.lit(10 ** scale_out)).cast(DecimalType(38, 0))
     twice = F.abs(units) * 2 + n
-    q = F.floor(twice / (n * 2)).cast(DecimalType(38, 0))
+    # Only exact multiples are divided: a decimal quotient is itself rounded.
+    whole = twice - twice % (n * 2)
+    q = (whole / (n * 2)).cast(DecimalType(38, 0))
     signed = F.when(units < 0, -q).otherwise(q)
     out = (signed / F.lit(10 ** scale_out)).cast(DecimalType(precision_out, scale_out))
     return F.when(n > 0, out)

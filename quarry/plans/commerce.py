@@ -27,6 +27,8 @@ from pyspark.sql.types import DecimalType
 from quarry.functions.numeric import rounded_mean, safe_share
 from quarry.functions.text import DEFAULT_KEYWORDS, fold, keyword_hit
 from quarry.functions.time import as_date, before_day, on_day, year_range
+from quarry.session import job_dir
+from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import Tables
 
 TEXT_COLS = ["review_comment_message", "review_comment_title"]
@@ -60,18 +62,27 @@ def customer_states(t: Tables, df: DataFrame) -> DataFrame:
     )
 
 
+def scored_reviews(t: Tables, keywords: Sequence[str] | None = None) -> DataFrame:
+    """Each stored review once, with its order, score and (optionally) keyword flag.
+
+    Copies of a review carry the same text, so the flag replaces the text
+    before rows are compared and only short rows are shuffled.
+    """
+    if keywords is None:
+        return t.clean("order_reviews", "order_id", "review_score", by="order_id")
+    flagged = t.raw("order_reviews").select(
+        "order_id", "review_id", "review_score", keyword_hit(TEXT_COLS, keywords).alias("hit")
+    )
+    return flagged.repartition("order_id").distinct().drop("review_id")
+
+
 def reviews_by_state(t: Tables, keywords: Sequence[str] | None = None) -> DataFrame:
     """One row per stored review with its score, state and (optionally) hit flag.
 
     The keyword test runs before the first shuffle, so review text is
     reduced to one boolean in the scan stage.
     """
-    cols = ["order_id", "review_score"] + (TEXT_COLS if keywords is not None else [])
-    reviews = t.clean("order_reviews", *cols, by="order_id")
-    if keywords is not None:
-        reviews = reviews.select(
-            "order_id", "review_score", keyword_hit(TEXT_COLS, keywords).alias("hit")
-        )
+    reviews = scored_reviews(t, keywords)
     orders = t.clean("shop_orders", "order_id", "customer_id", by="order_id")
     return customer_states(t, reviews.join(orders, "order_id", "left"))
 
@@ -79,7 +90,8 @@ def reviews_by_state(t: Tables, keywords: Sequence[str] | None = None) -> DataFr
 def _state_keyword_measures(t: Tables, keywords: Sequence[str]) -> DataFrame:
     """Per state code: overall mean, keyword mean and count of scored hits."""
     scored_hit = F.when(F.col("hit"), F.col("review_score"))
-    return reviews_by_state(t, keywords).groupBy("state", "state_name").agg(
+    return reviews_by_state(t, keywords).groupBy("state").agg(
+        F.max("state_name").alias("state_name"),
         F.avg("review_score").alias("overall_mean"),
         F.avg(scored_hit).alias("positive_mean"),
         F.count(scored_hit).alias("n_reviews"),
@@ -94,8 +106,8 @@ def _state_keyword_measures(t: Tables, keywords: Sequence[str]) -> DataFrame:
 def review_avg_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Mean review score per customer state, with the state's full name."""
     t = Tables(spark, root)
-    return reviews_by_state(t).groupBy("state", "state_name").agg(
-        F.avg("review_score").alias("mean_review")
+    return reviews_by_state(t).groupBy("state").agg(
+        F.max("state_name").alias("state_name"), F.avg("review_score").alias("mean_review")
     )
 
 
@@ -323,8 +335,14 @@ def cohort_products(
 
 
 def product_cohort(spark: SparkSession, root: str, **params) -> DataFrame:
-    """Products of chosen categories sold in large card-paid orders of a year."""
-    return cohort_products(Tables(spark, root), **params)
+    """Products of chosen categories sold in large card-paid orders of a year.
+
+    Written once and returned as read back: pass the result as ``cohort`` to
+    the follow-up questions and all of them speak of the same products.
+    """
+    path = f"{job_dir(spark, 'product_cohort')}/cohort"
+    cohort_products(Tables(spark, root), **params).write.parquet(path)
+    return spark.read.schema(SCHEMAS["products"]).parquet(path)
 
 
 def avg_weight_of(cohort: DataFrame) -> DataFrame:
@@ -340,9 +358,9 @@ def seller_cities_of(t: Tables, cohort: DataFrame) -> DataFrame:
     sellers = t.raw("order_items").select("product_id", "seller_id").join(
         cohort.select("product_id"), "product_id", "left_semi"
     )
-    zips = t.raw("sellers").join(sellers.select("seller_id"), "seller_id", "left_semi").select(
+    zips = t.raw("sellers").join(sellers.select("seller_id").distinct(), "seller_id", "left_semi").select(
         F.col("seller_zip_code_prefix").alias("zip_code_prefix")
-    )
+    ).distinct()
     return t.raw("geo").join(zips, "zip_code_prefix", "left_semi").select("city").distinct()
 
 
@@ -352,32 +370,38 @@ def customer_cities_of(t: Tables, cohort: DataFrame) -> DataFrame:
         cohort.select("product_id"), "product_id", "left_semi"
     )
     buyers = t.raw("shop_orders").select("order_id", "customer_id").join(
-        orders.select("order_id"), "order_id", "left_semi"
-    )
-    zips = t.raw("customers").join(buyers.select("customer_id"), "customer_id", "left_semi").select(
-        F.col("customer_zip_code_prefix").alias("zip_code_prefix")
+        orders.select("order_id").distinct(), "order_id", "left_semi"
     )
+    zips = t.raw("customers").join(
+        buyers.select("customer_id").distinct(), "customer_id", "left_semi"
+    ).select(F.col("customer_zip_code_prefix").alias("zip_code_prefix")).distinct()
     return t.raw("geo").join(zips, "zip_code_prefix", "left_semi").select("city").distinct()
 
 
-def cohort_avg_weight(spark: SparkSession, root: str, **params) -> DataFrame:
+def cohort_avg_weight(
+    spark: SparkSession, root: str, cohort: DataFrame | None = None, **params
+) -> DataFrame:
     """Mean weight in grams of the cohort's products, to two decimals."""
-    return avg_weight_of(cohort_products(Tables(spark, root), **params))
+    return avg_weight_of(cohort or product_cohort(spark, root, **params))
 
 
-def cohort_seller_cities(spark: SparkSession, root: str, **params) -> DataFrame:
+def cohort_seller_cities(
+    spark: SparkSession, root: str, cohort: DataFrame | None = None, **params
+) -> DataFrame:
     """Distinct cities of sellers who sold any cohort product, in any order."""
-    t = Tables(spark, root)
-    return seller_cities_of(t, cohort_products(t, **params))
+    return seller_cities_of(Tables(spark, root), cohort or product_cohort(spark, root, **params))
 
 
-def cohort_customer_cities(spark: SparkSession, root: str, **params) -> DataFrame:
+def cohort_customer_cities(
+    spark: SparkSession, root: str, cohort: DataFrame | None = None, **params
+) -> DataFrame:
     """Distinct cities of customers who bought any cohort product, in any order."""
-    t = Tables(spark, root)
-    return customer_cities_of(t, cohort_products(t, **params))
+    return customer_cities_of(Tables(spark, root), cohort or product_cohort(spark, root, **params))
 
 
-def cohort_seller_cities_correlated(spark: SparkSession, root: str, **params) -> DataFrame:
+def cohort_seller_cities_correlated(
+    spark: SparkSession, root: str, cohort: DataFrame | None = None, **params
+) -> DataFrame:
     """Seller cities as the correlated-subquery form of the question returns them.
 
     When the innermost subquery reads a zip column that only ``geo`` has, it
@@ -386,13 +410,13 @@ def cohort_seller_cities_correlated(spark: SparkSession, root: str, **params) ->
     Written as a semi-join on that existence flag.
     """
     t = Tables(spark, root)
-    cohort = cohort_products(t, **params)
+    cohort = cohort or product_cohort(spark, root, **params)
     selling = t.raw("order_items").select("product_id", "seller_id").join(
         cohort.select("product_id"), "product_id", "left_semi"
     )
     exists = (
         t.raw("sellers").select("seller_id")
-        .join(selling.select("seller_id"), "seller_id", "left_semi")
+        .join(selling.select("seller_id").distinct(), "seller_id", "left_semi")
         .select(F.lit(1).alias("_one")).limit(1)
     )
     return (
@@ -416,7 +440,8 @@ def order_item_totals(spark: SparkSession, root: str, before="2018-01-01") -> Da
     """
     t = Tables(spark, root)
     items = t.clean(
-        "order_items", "order_id", "order_item_id", "product_id", "price", "shipping_limit_date"
+        "order_items", "order_id", "order_item_id", "product_id", "price", "shipping_limit_date",
+        by="order_id",
     ).filter(before_day("shipping_limit_date", as_date(before)))
     totals = items.groupBy("order_id").agg(
         F.sum("price").cast(DecimalType(22, 2)).alias("total_order_price"),
@@ -731,9 +756,7 @@ def keyword_lift_by_category(
 ) -> DataFrame:
     """Per English category: mean of keyword reviews against all reviews of its orders."""
     t = Tables(spark, root)
-    reviews = t.clean("order_reviews", "order_id", "review_score", *TEXT_COLS).select(
-        "order_id", "review_score", keyword_hit(TEXT_COLS, keywords).alias("hit")
-    )
+    reviews = scored_reviews(t, keywords)
     scored_hit = F.when(F.col("hit"), F.col("review_score"))
     return (
         reviews.join(order_categories(t), "order_id")
@@ -798,7 +821,10 @@ def word_score_lift(spark: SparkSession, root: str, min_reviews: int = 20) -> Da
     reviews = t.clean("order_reviews", "order_id", "review_score", "review_comment_message").filter(
         F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull()
     )
-    overall = reviews.agg(F.avg("review_score")).scalar()
+    scores = t.raw("order_reviews").filter(
+        F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull()
+    ).select("order_id", "review_id", "review_score").distinct()
+    overall = scores.agg(F.avg("review_score")).scalar()
     words = F.array_distinct(
         F.filter(F.split(fold("review_comment_message"), r"[^\p{L}]+"), lambda w: F.length(w) > 0)
     )

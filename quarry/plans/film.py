@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import safe_share
 from quarry.functions.text import fold
 from quarry.functions.time import century_decade_label, decade
-from quarry.operators.pairs import top_cooccurring_pairs
 from quarry.operators.relational import folded_counts, rank_within, top_k
 from quarry.sources.tables import Tables
 
@@ -185,7 +184,7 @@ def genres_per_movie(spark: SparkSession, root: str) -> DataFrame:
 def movies_without_credits(spark: SparkSession, root: str) -> DataFrame:
     """Movies whose id appears in no credit row."""
     t = Tables(spark, root)
-    credited = t.raw("movie_roles").select(F.col("movie_id").alias("id"))
+    credited = t.raw("movie_roles").select(F.col("movie_id").alias("id")).distinct()
     return t.raw("movies").select("id", "name", "year").join(credited, "id", "left_anti")
 
 
@@ -495,7 +494,7 @@ def genre_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     idx = sets.select("gs", "w", F.posexplode("gs").alias("i", "genre_a"))
     pairs = idx.select(
         "w", "genre_a",
-        F.explode(F.slice("gs", F.col("i") + 2, F.lit(1000000))).alias("genre_b"),
+        F.explode(F.slice("gs", F.col("i") + 2, F.size("gs"))).alias("genre_b"),
     )
     return pairs.groupBy("genre_a", "genre_b").agg(F.sum("w").cast("long").alias("n_movies"))
 
@@ -563,26 +562,24 @@ def top_actors_by_decade(spark: SparkSession, root: str, n: int = 10) -> DataFra
     )
 
 
-def director_actor_pairs(
-    spark: SparkSession, root: str, k: int = 100, heavy_pairs: int = 100_000
-) -> DataFrame:
+def director_actor_pairs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` director and actor pairs sharing the most movies.
 
     A pair shares a movie when the director is in its ``director_ids`` and
     the actor has a credit in it; actor ids missing from ``actors`` count.
-    Movies whose directors times credited actors exceed ``heavy_pairs`` are
-    never expanded pair by pair (see ``quarry.operators.pairs``).
+    Each distinct credit meets its movie's director list, which is short
+    even for the largest cast, so the pairs grow with the credits.
     """
     t = Tables(spark, root)
-    directed = t.raw("movies").select(
-        F.col("id").alias("g"), F.explode(distinct_ids("director_ids")).alias("l")
-    )
-    cast = t.clean("movie_roles", "movie_id", "actor_id").select(
-        F.col("movie_id").alias("g"), F.col("actor_id").alias("r")
+    directors = t.raw("movies").select(
+        F.col("id").alias("movie_id"), distinct_ids("director_ids").alias("directors")
+    ).filter(F.size("directors") > 0)
+    pairs = t.clean("movie_roles", "movie_id", "actor_id").join(directors, "movie_id").select(
+        F.explode("directors").alias("director_id"), "actor_id"
     )
-    return top_cooccurring_pairs(directed, cast, k, heavy_pairs).select(
-        F.col("l").alias("director_id"), F.col("r").alias("actor_id"),
-        F.col("n").cast("bigint").alias("n_movies"),
+    return (
+        pairs.groupBy("director_id", "actor_id").agg(F.count(F.lit(1)).alias("n_movies"))
+        .orderBy(F.desc("n_movies"), "director_id", "actor_id").limit(k)
     )
 
 

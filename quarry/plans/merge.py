@@ -3,34 +3,41 @@
 Batches are applied in order; a later batch replaces the row of an order it
 repeats.  The table is kept on plain Parquet as merge-on-read:
 
-* each applied batch is written, de-duplicated on the key, under
-  ``deltas/batch=<id>`` in overwrite mode, so applying a batch again writes
-  the same rows and changes nothing;
-* after its rows are written the batch id is appended to the ``applied``
-  log, and only logged batches are part of the table, so a merge stopped
-  half-way leaves the table as it was before that batch and the batch is
-  simply applied again on the next run;
-* the current table is the row of each key from its newest logged batch,
-  one aggregation over the logged deltas.
-
-Pending batches are applied together in one Spark job (written with
-dynamic partition overwrite), so catching up on a thousand daily batches
-costs one write, not a thousand.
+* each run writes the batches that are new or have changed, de-duplicated on
+  the key, to a version folder of its own;
+* when all rows are written, the batches are logged with that version and a
+  checksum of their content.  Only logged versions are part of the table, so
+  a merge stopped half-way leaves the table as it was;
+* a batch whose content differs from the logged one, because rows arrived
+  late, is applied again whole, and its newest version counts;
+* the current table is the row of each key from its newest batch, one
+  aggregation over the logged deltas.
+
+Pending batches are applied together in one Spark job, so catching up on a
+thousand daily batches costs one write, not a thousand.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from quarry.plans.load import default_output
+from quarry.sources.tables import Tables
 
-APPLIED = StructType([StructField("batch", StringType(), False)])
+APPLIED = "run long, batch string, version string, content string"
 
 
 class MergedTable:
-    """A keyed table built from ordered batches, stored under ``path``."""
+    """A keyed table built from ordered batches, stored under ``path``.
+
+    Every run that finds new or changed batches writes them to a version
+    folder of its own and logs them last.  A run that stops before that
+    leaves the table as it was.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
@@ -38,43 +45,50 @@ class MergedTable:
         self.keys = keys
 
     def applied(self) -> DataFrame:
-        """The logged batch ids."""
+        """The newest logged content of each batch."""
         try:
-            return self.spark.read.schema(APPLIED).json(f"{self.path}/applied")
+            log = self.spark.read.schema(APPLIED).json(f"{self.path}/applied")
+            log.isEmpty()
         except AnalysisException:  # nothing applied yet: the log folder does not exist
-            return self.spark.createDataFrame([], APPLIED)
+            log = self.spark.createDataFrame([], APPLIED)
+        newest = log.groupBy("batch").agg(F.max(F.struct("run", "version", "content")).alias("last"))
+        return newest.select("batch", "last.*")
 
     def apply(self, batches: DataFrame, batch_col: str = "batch") -> None:
-        """Apply every batch of ``batches`` not yet logged.
+        """Apply every batch of ``batches`` whose rows differ from those last applied.
 
         ``batches`` holds the raw rows plus a ``batch_col`` whose values
-        sort in application order.  Rows repeated inside a batch are
-        removed on the key.
+        sort in application order.  Rows repeated inside a batch are removed
+        on the key.  A batch that gained late rows is applied again, whole.
         """
-        tagged = batches.withColumn(batch_col, F.col(batch_col).cast("string"))
-        pending = tagged.join(
-            self.applied().select(F.col("batch").alias(batch_col)), batch_col, "left_anti"
-        ).dropDuplicates([batch_col, *self.keys])
-        ids = pending.select(batch_col).distinct()
-        if ids.limit(1).count() == 0:
+        values = [c for c in batches.columns if c != batch_col]
+        rows = batches.withColumn("batch", F.col(batch_col).cast("string")).select("batch", *values)
+        content = rows.distinct().groupBy("batch").agg(
+            F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64(*values).cast("decimal(38,0)"))).alias("content")
+        )
+        done = self.applied()
+        run = (done.agg(F.max("run")).first()[0] or 0) + 1
+        version = uuid.uuid4().hex
+        pending = content.join(done.select("batch", "content"), ["batch", "content"], "left_anti").select(
+            F.lit(run).cast("long").alias("run"), "batch", F.lit(version).alias("version"), "content"
+        ).checkpoint(eager=True)
+        if pending.isEmpty():
             return
         (
-            pending.withColumnRenamed(batch_col, "batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.path}/deltas")
-        )
-        ids.select(F.col(batch_col).alias("batch")).coalesce(1).write.mode("append").json(
-            f"{self.path}/applied"
+            rows.join(pending.select("batch"), "batch", "left_semi")
+            .dropDuplicates(["batch", *self.keys])
+            .repartition("batch")
+            .write.partitionBy("batch").parquet(f"{self.path}/deltas/version={version}")
         )
+        pending.coalesce(1).write.mode("append").json(f"{self.path}/applied")
 
     def current(self) -> DataFrame:
         """Each key's row from its newest applied batch."""
-        deltas = self.spark.read.parquet(f"{self.path}/deltas").join(
-            self.applied(), "batch", "left_semi"
-        )
-        values = [c for c in deltas.columns if c not in self.keys and c != "batch"]
+        deltas = self.spark.read.option("partitionColumnTypeInference.enabled", "false").parquet(
+            f"{self.path}/deltas"
+        ).withColumn("batch", F.col("batch").cast("string"))
+        deltas = deltas.join(self.applied().select("batch", "version"), ["batch", "version"], "left_semi")
+        values = [c for c in deltas.columns if c not in self.keys and c not in ("batch", "version")]
         latest = deltas.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch")).alias("_row")
         )
@@ -93,3 +107,17 @@ def merge_batches(
     table.apply(batches, batch_col)
     columns = [c for c in batches.columns if c != batch_col]
     return table.current().select(*columns)
+
+
+def daily_order_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order rows tagged with their purchase date as the batch id (ISO text sorts by date)."""
+    orders = Tables(spark, root).raw("shop_orders")
+    return orders.withColumn(
+        "batch", F.date_format(F.to_date("order_purchase_timestamp"), "yyyy-MM-dd")
+    )
+
+
+def orders_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the orders, one batch per purchase day, into a keyed table and return it."""
+    target = out or default_output(spark, "orders_merge", root)
+    return merge_batches(spark, daily_order_batches(spark, root), target, ["order_id"])

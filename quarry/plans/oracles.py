@@ -11,18 +11,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-# Queries that return exactly what another query's SQL states: the SQL
-# table function call returns the DataFrame average_review's one row.
-SAME_AS = {"parameterized_query": "average_review"}
-
-
 def oracle_queries() -> dict[str, str]:
     """``name -> SQL`` for every analysis that has reference SQL."""
     folder = resources.files("quarry.plans").joinpath("sql")
-    found = {
+    return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
         for entry in sorted(folder.iterdir(), key=lambda e: e.name)
         if entry.name.endswith(".sql")
     }
-    found.update({name: found[source] for name, source in SAME_AS.items()})
-    return found

@@ -76,7 +76,7 @@ def window_totals_report(
     commerce.order_item_totals(spark, root, before).write.mode("overwrite").parquet(
         f"{target}/order_totals"
     )
-    commerce.category_day_sales(spark, root, day, "delivered").coalesce(1).write.mode(
+    commerce.category_day_sales(spark, root, day, "delivered").write.mode(
         "overwrite"
     ).parquet(f"{target}/category_day")
     return spark.read.parquet(f"{target}/order_totals")

@@ -1,4 +1,4 @@
--- Keyword-review states above the threshold, matched to overall means by state name.
+-- State codes with enough keyword reviews, and their means.
 WITH r AS (SELECT DISTINCT * FROM order_reviews),
      o AS (SELECT DISTINCT * FROM shop_orders),
      j AS (
@@ -12,10 +12,11 @@ WITH r AS (SELECT DISTINCT * FROM order_reviews),
        FROM r LEFT JOIN o USING (order_id)
        LEFT JOIN customers c USING (customer_id)
        LEFT JOIN geo g ON c.customer_zip_code_prefix = g.zip_code_prefix),
-     overall AS (SELECT state_name, AVG(review_score) AS overall_mean FROM j GROUP BY state, state_name),
-     positives AS (SELECT state, state_name, AVG(review_score) AS positive_mean, COUNT(review_score) AS n_reviews
-                   FROM j WHERE hit GROUP BY state, state_name)
-SELECT p.state, p.state_name, positive_mean, n_reviews, overall_mean, positive_mean - overall_mean AS diff
-FROM positives p LEFT JOIN overall ON overall.state_name = p.state_name
-WHERE n_reviews >= 31
+     m AS (
+       SELECT state, MAX(state_name) AS state_name, AVG(review_score) AS overall_mean,
+              AVG(review_score) FILTER (hit) AS positive_mean, COUNT(review_score) FILTER (hit) AS n_reviews
+       FROM j GROUP BY state)
+SELECT state, state_name, positive_mean, n_reviews, CASE WHEN state_name IS NOT NULL THEN overall_mean END AS overall_mean,
+       positive_mean - CASE WHEN state_name IS NOT NULL THEN overall_mean END AS diff
+FROM m WHERE n_reviews >= 31
 ORDER BY diff DESC NULLS LAST, state ASC NULLS FIRST

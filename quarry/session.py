@@ -45,7 +45,7 @@ def scale_conf(input_bytes: int, total_cores: int, partition_mb: int = 128) -> d
     ``SparkSession.builder.config(map=scale_conf(...))`` or ``spark.conf.set``.
     """
     splits = max(1, input_bytes // (partition_mb << 20))
-    shuffle = max(3 * total_cores, min(splits, 200_000))
+    shuffle = max(3 * total_cores, splits)
     return {
         "spark.sql.files.maxPartitionBytes": f"{partition_mb}m",
         "spark.sql.shuffle.partitions": str(shuffle),

@@ -63,9 +63,9 @@ def review_stream_state_means(
         .dropDuplicates(["order_id", "review_id"])
     )
     orders = t.clean("shop_orders", "order_id", "customer_id")
-    by_state = customer_states(t, reviews.join(orders, "order_id", "left")).groupBy(
-        "state", "state_name"
-    ).agg(F.avg("review_score").alias("mean_review"))
+    by_state = customer_states(t, reviews.join(orders, "order_id", "left")).groupBy("state").agg(
+        F.max("state_name").alias("state_name"), F.avg("review_score").alias("mean_review")
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/table")

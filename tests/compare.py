@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -14,6 +15,10 @@ TABLES = (
 )
 
 
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(root: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:

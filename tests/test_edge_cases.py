@@ -195,3 +195,78 @@ def test_cohort_needs_one_payment_row_above_the_threshold(spark, shop):
     # all fail; only the delivered order with one 1000.01 payment passes.
     got = sorted(r.product_id for r in commerce.product_cohort(spark, shop).collect())
     assert got == ["p3"]
+
+
+def test_cohort_follow_ups_read_the_snapshot(spark, shop):
+    cohort = commerce.product_cohort(spark, shop)
+    assert commerce.cohort_avg_weight(spark, shop, cohort=cohort).first()[0] == Decimal("900.00")
+    assert [r.city for r in commerce.cohort_customer_cities(spark, shop, cohort=cohort).collect()] == ["Vila"]
+    assert any("product_cohort" in f for f in cohort.inputFiles())
+
+
+def test_seller_cities_of_the_cohort(spark, shop):
+    geo = [(100, "Vila", "TM", "Tane Midalo"), (200, "Porto", "XY", "Other State")]
+    root = write_tables(spark, {
+        "geo": geo, "sellers": [("s1", 200), ("s2", 100)], "order_items": [
+            ("o1", 1, "p1", "s1", _ts(2018, 9, 1), Decimal("1.00"), Decimal("1.00")),
+            ("o2", 1, "p2", "s2", _ts(2018, 9, 1), Decimal("1.00"), Decimal("1.00")),
+        ],
+    })
+    cohort = spark.createDataFrame([("p1",)], "product_id string")
+    assert [r.city for r in commerce.cohort_seller_cities(spark, root, cohort=cohort).collect()] == ["Porto"]
+    # The correlated form asks only whether some seller sold the cohort.
+    every = commerce.cohort_seller_cities_correlated(spark, root, cohort=cohort)
+    assert sorted(r.city for r in every.collect()) == ["Porto", "Vila"]
+
+
+def test_one_row_per_state_code(spark):
+    # One zip of the state has no state name; 31 reviews reach the threshold only together.
+    geo = [(100, "Vila", "TM", "Tane Midalo"), (101, "Vila", "TM", None)]
+    customers = [("c1", "u1", 100), ("c2", "u2", 101)]
+    orders = [(f"o{c}", c, "delivered", _ts(2018, 3, 1), None, None, _ts(2018, 3, 20)) for c in ("c1", "c2")]
+    reviews = [(f"r{i}", f"oc{1 + i % 2}", 5 - i % 2, "Excelente", None, _ts(2018, 3, 25), _ts(2018, 3, 26))
+               for i in range(32)]
+    root = write_tables(spark, {"geo": geo, "customers": customers, "shop_orders": orders, "order_reviews": reviews})
+    assert [tuple(r) for r in commerce.review_avg_by_state(spark, root).collect()] == [("TM", "Tane Midalo", 4.5)]
+    top = commerce.keyword_top_states(spark, root).collect()
+    assert [(r.state, r.n_reviews, r.positive_mean) for r in top] == [("TM", 32, 4.5)]
+
+
+def test_mean_of_many_small_values_is_not_rounded_twice(spark):
+    df = spark.createDataFrame([(Decimal("14999.99"), 3_000_000), (Decimal("-0.05"), 10)], "t decimal(22,2), n long")
+    got = [r.m for r in df.select(rounded_mean(F.col("t"), F.col("n"), scale_in=2).alias("m")).collect()]
+    assert got == [Decimal("0.00"), Decimal("-0.01")]
+
+
+@pytest.fixture(scope="module")
+def films(spark):
+    movies = [(1, "Dawn", 1980, None, ["Drama", "Short"], [7, 8]), (2, "Dawn", 1995, None, ["Drama"], [7]),
+              (3, "Dusk", 1999, None, [], None)]
+    roles = [(1, 1, "Himself"), (2, 1, "b"), (1, 2, "Himself"), (1, 2, "Himself"), (2, 9, "x"), (1, 3, "Host")]
+    return write_tables(spark, {
+        "movies": movies, "movie_roles": roles, "actors": [(1, "Ann", "Abel", "F"), (2, "Bo", "Cruz", "M")],
+        "directors": [(7, "Di", "Rex"), (8, "Ed", "Sol")],
+    })
+
+
+def test_genres_and_casts_on_a_small_catalog(spark, films):
+    assert [(r[0], r[1]) for r in film.top_genres(spark, films).collect()] [:2] == [("Drama", 2), ("Short", 1)]
+    assert {r[0]: r[1] for r in film.top_genres_before(spark, films).collect()}["Drama"] >= 1
+    sizes = {r.movie_id: (r.id, r.n_actors) for r in film.cast_sizes(spark, films).collect()}
+    assert sizes == {1: (1, 2), 2: (2, 1), 3: (3, 1), 9: (None, 1)}
+
+
+def test_director_and_actor_pairs(spark, films):
+    got = [tuple(r) for r in film.director_actor_pairs(spark, films).collect()]
+    assert got == [(7, 1, 2), (7, 2, 1), (8, 1, 1), (8, 2, 1)]
+
+
+def test_credits_of_an_exact_title(spark, films):
+    rows = film.credits_by_title(spark, films, title="dusk").collect()
+    assert len(rows) == 1  # one credit, no director
+    assert len(film.credits_by_title(spark, films, title="Dawn").collect()) == 2 * 2 + 1
+
+
+def test_most_credited_as_himself(spark, films):
+    row = film.top_actor_by_role(spark, films).first()
+    assert "Ann" in tuple(row) and "Abel" in tuple(row)

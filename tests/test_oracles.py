@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from compare import duck, rows_of, same_rows
-from quarry.plans import commerce, film, load, procedures
+from compare import data_root, duck, rows_of, same_rows
+from quarry.plans import commerce, film, load, merge
 from quarry.streaming import jobs as streams
 from quarry.plans.oracles import oracle_queries
 
@@ -13,12 +13,10 @@ ORACLES = oracle_queries()
 
 FUNCTIONS = {
     name: getattr(mod, name)
-    for mod in (commerce, film, load, streams)
+    for mod in (commerce, film, load, merge, streams)
     for name in ORACLES
     if hasattr(mod, name)
 }
-FUNCTIONS["parameterized_query"] = procedures.average_review_call
-
 ORDERED = {"keyword_top_states", "keyword_largest_lift", "genres_per_movie"}
 
 
@@ -29,8 +27,6 @@ def test_every_oracle_has_a_function():
 @pytest.mark.parametrize("name", sorted(FUNCTIONS))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_oracle(spark, name, folder):
-    from conftest import data_root
-
     root = f"{data_root()}/{folder}"
     df = FUNCTIONS[name](spark, root)
     cols, want = duck(root, ORACLES[name])

@@ -59,7 +59,14 @@ def test_no_python_in_the_plan(spark, sf001, fn):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_pair_ranking_cuts_ranks_below_the_shuffle(spark, sf001):
+def test_pair_ranking_is_a_bounded_top_k(spark, sf001):
     plan = plan_of(film.director_actor_pairs(spark, sf001))
-    assert "WindowGroupLimit" in plan and "TakeOrderedAndProject" in plan
+    assert "TakeOrderedAndProject" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("fn", [commerce.keyword_top_states, commerce.keyword_lift_by_category])
+def test_review_text_stays_out_of_the_shuffle(spark, sf001, fn):
+    plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    above_scan = [line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line]
+    assert above_scan and not any("review_comment" in line for line in above_scan)

@@ -6,8 +6,7 @@ from importlib import resources
 
 import pytest
 
-from compare import duck, rows_of
-from conftest import data_root
+from compare import data_root, duck, rows_of
 from quarry.plans import commerce, film
 
 # Exact answers that the estimates approximate, kept beside the analyses.
