@@ -19,6 +19,7 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,24 +135,53 @@ def write_training_order(
     before = np.cumsum([0, *(counts[p] for p in parts.tolist())])
     total = int(before[-1])
 
-    @F.arrow_udf("long")
-    def place(part: pa.Array, number: pa.Array) -> pa.Array:
+    def places(part: pa.Array, number: pa.Array) -> np.ndarray:
         numbers = before[np.searchsorted(parts, part.to_numpy())] + number.to_numpy()
-        return pa.array(feistel_places(numbers, total, key))
+        return feistel_places(numbers, total, key)
+
+    def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sequences bound for one file travel together, which compresses them better."""
+        squeeze = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            slots = places(batch.column("part"), batch.column("number"))
+            order = np.argsort(slots)
+            tokens = batch.column("tokens").take(pa.array(order)).to_pylist()
+            slots = slots[order]
+            cuts = np.append(np.flatnonzero(np.diff(slots // shard_sequences, prepend=-1)), len(slots))
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array(slots[cuts[:-1]] // shard_sequences, pa.int64()),
+                "slots": pa.array([slots[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.list_(pa.int64())),
+                "packed": pa.array([squeeze(b"".join(tokens[a:b])) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+            })
+
+    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All sequences of one file, of which a task holds ``shard_sequences`` at most."""
+        expand, size, found = zstandard.ZstdDecompressor().decompress, 2 * length, {}
+        for batch in batches:
+            for slots, packed in zip(batch.column("slots").to_pylist(), batch.column("packed").to_pylist()):
+                data = expand(packed)
+                found |= {slot: data[i * size : (i + 1) * size] for i, slot in enumerate(slots)}
+        yield pa.RecordBatch.from_pydict({"tokens": pa.array([found[slot] for slot in sorted(found)], pa.binary())})
 
-    placed = sequences.withColumn("slot", place("part", "number")).withColumn(
-        "shard", F.floor(F.col("slot") / shard_sequences).cast("int")
-    )
     if total:
         (
-            placed.select("slot", "shard", "tokens")
-            .repartitionById(-(-total // shard_sequences), F.col("shard"))
-            .sortWithinPartitions("slot")
+            sequences.select("part", "number", "tokens")
+            .mapInArrow(by_shard, "shard long, slots array<long>, packed binary")
+            .repartitionById(-(-total // shard_sequences), F.col("shard").cast("int"))
+            .mapInArrow(in_order, "tokens binary")
             # The text writer copies bytes as they are and ends each sequence with one more.
             .select(F.col("tokens").cast("string").alias("value"))
             .write.option("lineSep", "\n").text(out)
         )
-    return placed.select("slot", "shard", (F.col("slot") % shard_sequences * stride(length)).alias("byte_offset"), "doc_ids")
+
+    slot = F.arrow_udf(lambda part, number: pa.array(places(part, number)), "long")
+    placed = sequences.select(slot("part", "number").alias("slot"), "doc_ids")
+    return placed.select(
+        "slot",
+        F.floor(F.col("slot") / shard_sequences).cast("int").alias("shard"),
+        (F.col("slot") % shard_sequences * stride(length)).alias("byte_offset"),
+        "doc_ids",
+    )
 
 
 def stride(length: int = SEQUENCE_TOKENS) -> int:
