@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import text_buffer
 
-TEXT_BYTES = 3 << 20
+TEXT_BYTES = 2 << 20
 KEYS_PER_RANGE = 1 << 19
 _ZSTD = pa.ipc.IpcWriteOptions(compression="zstd")
 
@@ -41,7 +41,7 @@ def unpack(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
-def _split(batch: pa.RecordBatch, text_bytes: int) -> Iterator[pa.RecordBatch]:
+def split_rows(batch: pa.RecordBatch, text_bytes: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with about ``text_bytes`` of text; a longer text stays whole."""
     _, rows = text_buffer(batch.column("text"))
     at = 0
@@ -60,7 +60,7 @@ def write_blocks(docs: DataFrame, path: str, text_bytes: int = TEXT_BYTES) -> Da
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _split(batch, text_bytes):
+            for part in split_rows(batch, text_bytes):
                 size = text_buffer(part.column("text"))[0].size
                 yield pa.RecordBatch.from_pylist(
                     [{"block": uuid.uuid4().hex, "n_bytes": size, "rows": pack(part)}]
@@ -95,6 +95,16 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Non-negative counts in the fewest bytes that hold them all; the first byte says how many."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
+def _widen(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+
+
 def count_over_corpus(
     blocks: DataFrame,
     keys: Callable[[pa.RecordBatch], KeyCounts],
@@ -142,7 +152,7 @@ def count_over_corpus(
             {
                 "block": asked["block"],
                 "key_range": asked["key_range"],
-                "found": pa.array([_planes(x) for x in found], pa.binary()),
+                "found": pa.array([_narrow(x) for x in found], pa.binary()),
                 "tally": pa.array(tallies, pa.list_(pa.int64())),
             }
         )
@@ -165,5 +175,5 @@ def count_over_corpus(
 
 def corpus_totals(row: dict) -> np.ndarray:
     """The corpus-wide counts of a block's keys, in the order of the keys."""
-    found = [_from_planes(x["found"], np.int64) for x in row["totals"] or ()]
+    found = [_widen(x["found"]) for x in row["totals"] or ()]
     return np.concatenate(found) if found else np.zeros(0, np.int64)

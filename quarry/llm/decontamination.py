@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.blocks import split_rows
 from quarry.llm.words import NOT_ALPHANUMERIC, distinct, hash_words, shingle_hashes
 
 SHINGLE_WORDS = 2
@@ -119,7 +120,7 @@ def _search(docs: DataFrame, items: pa.Table, size: int) -> DataFrame:
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(index.vocabulary), np.int64)
-        for batch in batches:
+        for batch in (part for whole in batches for part in split_rows(whole)):
             hashes, _ = hash_words(batch.column("text"), NOT_ALPHANUMERIC)
             _, values = index.positions(hashes, index.vocabulary)
             counts += np.bincount(np.searchsorted(index.vocabulary, values), minlength=len(counts))
@@ -131,7 +132,7 @@ def _search(docs: DataFrame, items: pa.Table, size: int) -> DataFrame:
         index.order_by_rarity({r[0]: r[1] for r in counted.collect()})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in split_rows(whole)):
             hashes, first = hash_words(batch.column("text"), NOT_ALPHANUMERIC)
             spans, found = [[]] * len(batch), [[]] * len(batch)
             if len(index.vocabulary):

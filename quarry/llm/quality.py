@@ -10,7 +10,7 @@ dictionaries have not seen turns the difference into a probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ class _Sizer:
         return sum(len(self.compress(piece)) for piece in _pieces(text))
 
 
-def size_differences(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
+def size_differences(texts: Iterable[bytes], good: bytes, bad: bytes) -> np.ndarray:
     """Bytes saved per byte of text by the good dictionary over the bad one; 0 for empty texts."""
     with_good, with_bad = _Sizer(good), _Sizer(bad)
     return np.array([(with_bad(t) - with_good(t)) / max(len(t), 1) for t in texts], float)
@@ -103,8 +103,8 @@ def score_quality(
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            column = column.fill_null("").cast(pa.binary())
-            x = size_differences(column.to_pylist(), *dictionaries)
+            texts = (text.as_buffer() if text.is_valid else b"" for text in column)
+            x = size_differences(texts, *dictionaries)
             yield pa.array(1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30))))
 
     return docs.withColumn("quality_score", score("text"))
