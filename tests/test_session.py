@@ -11,6 +11,6 @@ def test_small_input_keeps_several_partitions_per_core():
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
-def test_large_input_gets_one_partition_per_split_up_to_the_cap():
+def test_large_input_gets_one_partition_per_split():
     assert scale_conf(1 << 40, total_cores=800)["spark.sql.shuffle.partitions"] == "8192"
-    assert scale_conf(100 << 40, total_cores=8000)["spark.sql.shuffle.partitions"] == "200000"
+    assert scale_conf(100 << 40, total_cores=8000)["spark.sql.shuffle.partitions"] == "819200"
