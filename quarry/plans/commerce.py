@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -636,6 +636,100 @@ def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _known_buyers(t: Tables) -> DataFrame:
+    """``customer_id -> buyer``, the person behind each order's customer row."""
+    return t.raw("customers").filter(F.col("customer_unique_id").isNotNull()).select(
+        "customer_id", F.col("customer_unique_id").alias("buyer")
+    )
+
+
+def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first purchase, the share of buyers ordering again in each later month.
+
+    Every cohort has a row for each month up to the latest purchase, months
+    without an order included.  Orders shrink to distinct (buyer, month)
+    before anything is counted.
+    """
+    t = Tables(spark, root)
+    months = (
+        t.raw("shop_orders")
+        .select("customer_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month"))
+        .join(_known_buyers(t), "customer_id")
+        .select("buyer", "month")
+        .distinct()
+    )
+    cohorts = months.groupBy("buyer").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = months.join(cohorts, "buyer").groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("_active")
+    )
+    latest = months.agg(F.max("month")).scalar()
+    grid = (
+        active.filter("months_since = 0")
+        .select("cohort_month", F.col("_active").alias("n_buyers"), latest.alias("month"))
+        .select("cohort_month", "n_buyers", F.explode(F.sequence(F.lit(0), since)).alias("months_since"))
+    )
+    n_active = F.coalesce("_active", F.lit(0)).cast("long")
+    return grid.join(active, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "n_buyers", n_active.alias("n_active"),
+        (n_active / F.col("n_buyers")).alias("retention"),
+    )
+
+
+def _count_below(rows: DataFrame, value: Column, band: int, name: str) -> DataFrame:
+    """Per distinct ``value``, how many rows have a smaller one.
+
+    Distinct values are counted first and ranked inside bands of width
+    ``band``; only the bands' totals are put in one global order.
+    """
+    counts = rows.groupBy(value.alias(f"_{name}")).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_band", F.floor(F.col(f"_{name}") / band)
+    )
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    lower_bands = counts.groupBy("_band").agg(F.sum("_n").alias("_n")).select(
+        "_band", F.coalesce(F.sum("_n").over(before(Window.orderBy("_band"))), F.lit(0)).alias("_lower")
+    )
+    inside = F.coalesce(F.sum("_n").over(before(Window.partitionBy("_band").orderBy(f"_{name}"))), F.lit(0))
+    return counts.withColumn("_inside", inside).join(lower_bands, "_band").select(
+        f"_{name}", (F.col("_lower") + F.col("_inside")).alias(name)
+    )
+
+
+def buyer_rfm_scores(spark: SparkSession, root: str, status: str = "delivered") -> DataFrame:
+    """Score every buyer from 1 to 5 by how recently, how often and for how much they bought.
+
+    A score says which fifth of all buyers does strictly worse; equal buyers
+    share it.  Payments are summed per order before they meet the orders.
+    """
+    t = Tables(spark, root)
+    orders = (
+        t.clean("shop_orders", "order_id", "customer_id", "order_status", "order_purchase_timestamp")
+        .filter(F.col("order_status") == F.lit(status))
+        .select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("day"))
+        .join(_known_buyers(t), "customer_id")
+    )
+    paid = t.clean("order_payments", "order_id", "payment_sequential", "payment_value").groupBy("order_id").agg(
+        F.sum("payment_value").alias("paid")
+    )
+    buyers = orders.join(paid, "order_id", "left").groupBy("buyer").agg(
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("n_orders"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast(DecimalType(22, 2)).alias("spent"),
+    )
+    latest = buyers.agg(F.max("last_day")).scalar()
+    n_buyers = buyers.agg(F.count(F.lit(1))).scalar()
+    buyers = buyers.withColumn("recency_days", F.date_diff(latest, "last_day"))
+    scored = buyers
+    for name, value, band in (
+        ("r", -F.col("recency_days"), 100), ("f", F.col("n_orders"), 100), ("m", F.col("spent"), 100),
+    ):
+        scored = scored.withColumn(f"_{name}", value).join(_count_below(buyers, value, band, name), f"_{name}")
+    return scored.withColumn("_all", n_buyers).select(
+        F.col("buyer").alias("customer_unique_id"), "recency_days", "n_orders", "spent",
+        *((1 + F.floor(5 * F.col(x) / F.col("_all"))).cast("int").alias(f"{x}_score") for x in "rfm"),
+    )
+
+
 def category_review_trend(spark: SparkSession, root: str) -> DataFrame:
     """Reviews and mean score per English category and month of purchase.
 

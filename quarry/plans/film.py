@@ -583,6 +583,33 @@ def director_actor_pairs(spark: SparkSession, root: str, k: int = 100) -> DataFr
     )
 
 
+def acting_directors(spark: SparkSession, root: str) -> DataFrame:
+    """Directors with a credit in their own movies, found by name.
+
+    Directors and actors have separate ids, so a director and an actor of one
+    movie are the same person when first and last names agree (folded, outer
+    blanks removed).  Movie and names are joined together: a large cast is
+    spread by name and never multiplied by its directors.
+    """
+    t = Tables(spark, root)
+    names = [fold(F.trim(F.col(c))).alias(f"_{c}") for c in ("first_name", "last_name")]
+    directed = t.raw("movies").select(
+        F.col("id").alias("movie_id"), F.explode(distinct_ids("director_ids")).alias("director_id")
+    )
+    totals = directed.groupBy("director_id").agg(F.count(F.lit(1)).alias("n_directed"))
+    directors = directed.join(t.raw("directors").select(F.col("id").alias("director_id"), *names), "director_id")
+    actors = t.clean("movie_roles", "movie_id", "actor_id").join(
+        t.raw("actors").select(F.col("id").alias("actor_id"), *names), "actor_id"
+    )
+    return (
+        directors.join(actors, ["movie_id", "_first_name", "_last_name"])
+        .groupBy("director_id", "actor_id")
+        .agg(F.count(F.lit(1)).alias("n_acted"))
+        .join(totals, "director_id")
+        .select("director_id", "actor_id", "n_acted", "n_directed")
+    )
+
+
 def director_genre_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per director and genre: movies of the director listing it, and their share.
 
