@@ -251,7 +251,8 @@ def films(spark):
 
 def test_genres_and_casts_on_a_small_catalog(spark, films):
     assert [(r[0], r[1]) for r in film.top_genres(spark, films).collect()] [:2] == [("Drama", 2), ("Short", 1)]
-    assert {r[0]: r[1] for r in film.top_genres_before(spark, films).collect()}["Drama"] >= 1
+    # The movie of 1995 itself is not before 1995.
+    assert [tuple(r) for r in film.top_genres_before(spark, films, before=1995).collect()] == [("Drama", 1), ("Short", 1)]
     sizes = {r.movie_id: (r.id, r.n_actors) for r in film.cast_sizes(spark, films).collect()}
     assert sizes == {1: (1, 2), 2: (2, 1), 3: (3, 1), 9: (None, 1)}
 
