@@ -30,7 +30,7 @@ PASSAGE_WORDS = 3
 TEXTS_PER_CLASS = 1500
 STEPS = 30
 RATE = 0.2
-MIN_TEXTS = 20
+RARITY_DECAY = 0.03
 SLICE_BYTES = 2 << 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -115,10 +115,11 @@ def train(column: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> np.ndarray
     spelling = _Links(gram, number[found.word[own]], len(used), len(sample))
     passages = _Links(word, found.passage, len(sample), len(text))
 
-    # Subwords of a handful of texts would only memorise those texts.
+    # Subwords of a handful of texts could just memorise those texts, so they fade
+    # faster the fewer they are in; an insult seen two or three times still counts.
     in_text = np.unique(word * len(toxic) + text[found.passage]) // len(toxic)
     spread = np.bincount(gram, np.bincount(in_text, minlength=len(sample))[spelling.target], len(used))
-    common = spread >= MIN_TEXTS
+    keep = spread / (spread + RARITY_DECAY)
 
     rng = np.random.default_rng(0)
     vectors, softmax, bias = rng.normal(0, 0.1, (DIMENSIONS, len(used))), rng.normal(0, 1, (2, DIMENSIONS)), np.zeros(2)
@@ -141,7 +142,7 @@ def train(column: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> np.ndarray
             m += 0.1 * (slope - m)
             v += 0.01 * (slope * slope - v)
             value -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-        vectors *= common
+        vectors *= keep
     table = np.zeros(1 << TABLE_BITS, np.float32)
     table[used] = (softmax[1] - softmax[0]) @ vectors
     return table

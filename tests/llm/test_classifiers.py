@@ -53,6 +53,28 @@ def test_toxicity_of_unseen_spellings(spark):
     assert _held_out_accuracy(score_toxicity(docs, labels), texts, "toxicity_score") > 0.95
 
 
+def test_toxicity_of_rare_insults(spark):
+    # Made-up insults, each in three labelled texts only.
+    rng = random.Random(7)
+    insults = "grumwok flezzig quibjox drayfump hucklyth zorgbit wexnull jimplug cragfyx yubwhig".split()
+    vocabulary = _text(rng, 300).split()
+
+    def text(insult):
+        words = rng.choices(vocabulary, k=30)
+        if insult:
+            words[rng.randrange(30)] = insult
+        return " ".join(words)
+
+    # The first 330 texts are labelled, 30 of them toxic; the others are new to the model.
+    texts = [text(insults[i // 11 % 10] if i % 11 == 0 else None) for i in range(330)]
+    texts += [text(insults[i % 10] if i < 100 else None) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 11 == 0)) for i in range(330)], "doc_id long, toxic int")
+    score = {r.doc_id: r.toxicity_score for r in score_toxicity(docs, labels).collect()}
+    insulted, clean = [score[i] for i in range(330, 430)], [score[i] for i in range(430, 530)]
+    assert sum(a > b for a in insulted for b in clean) > 0.85 * len(insulted) * len(clean)
+
+
 @pytest.mark.parametrize("score, label", [(score_quality, "quality"), (score_toxicity, "toxic")])
 def test_odd_rows_and_missing_classes(spark, score, label):
     docs = spark.createDataFrame([(1, None), (1, None), (None, "x"), (3, ""), (4, "é " * 300_000)], "doc_id long, text string")
