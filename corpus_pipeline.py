@@ -44,7 +44,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated as often as the language weights ask for; none is lost."""
-    rated = mixing_rates(docs, docs.select("doc_id", "lang"), LANGUAGE_WEIGHTS)
+    rated = mixing_rates(docs, docs.select("doc_id", "lang"), LANGUAGE_WEIGHTS, keep_all=True)
     return repeat_by_rate(rated).select(*docs.columns)
 
 

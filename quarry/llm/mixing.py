@@ -77,15 +77,17 @@ def domain_memberships(docs: DataFrame, labelled: DataFrame, id_col: str, domain
     return docs.withColumn("membership", membership("text")), names
 
 
-def _rates(membership: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+def _rates(membership: np.ndarray, residuals: np.ndarray, least: float) -> np.ndarray:
     """Replay the projected steps: every document started at rate 1."""
     rate = np.ones(len(membership))
     for residual in residuals:
-        rate = np.maximum(0.0, rate - membership @ residual)
+        rate = np.maximum(least, rate - membership @ residual)
     return rate
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
+def fit_rates(
+    members: DataFrame, targets: np.ndarray, tolerance: float = TOLERANCE, keep_all: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Residual history that defines the rates, and the domain totals they reach.
 
     ``members`` has ``membership`` and ``n_tokens``; ``targets`` are token
@@ -93,7 +95,13 @@ def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = TOLERA
     size, which keeps the problem well conditioned whatever their spread.
     Steps go on until all totals are within ``tolerance`` of the targets or
     no longer improve, as happens for targets out of reach.
+
+    With ``keep_all`` no rate falls below 1.  An overfull domain then cannot
+    give way, so all targets rise to its level before each step.  Domains with
+    a target of 0 are left as they are.
     """
+    least = 1.0 if keep_all else 0.0
+    fitted = (targets > 0) | (not keep_all)
 
     def totals(residuals: np.ndarray) -> np.ndarray:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +109,7 @@ def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = TOLERA
             for batch in batches:
                 p = batch.column("membership").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(targets))
                 tokens = batch.column("n_tokens").to_numpy(zero_copy_only=False)
-                total += (tokens * _rates(p, residuals)) @ p
+                total += (tokens * _rates(p, residuals, least)) @ p
             yield pa.RecordBatch.from_pydict({"domain": np.arange(len(targets)), "tokens": total})
 
         rows = members.select("membership", "n_tokens").mapInArrow(add_up, "domain long, tokens double")
@@ -112,25 +120,32 @@ def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = TOLERA
     start = reached = totals(residuals)
     best = np.inf
     while True:
-        gap = np.abs(reached - targets).max() / max(targets.sum(), 1.0)
+        if keep_all and fitted.any():
+            targets = targets * max(1.0, (reached[fitted] / targets[fitted]).max())
+        error = np.where(fitted, reached - targets, 0.0)
+        gap = np.abs(error).max() / max(targets.sum(), 1.0)
         if gap <= tolerance or gap > 0.999 * best:
             return residuals, reached
         best = gap
-        residuals = np.vstack([residuals, (reached - targets) / np.maximum(start, 1.0)])
+        residuals = np.vstack([residuals, error / np.maximum(start, 1.0)])
         reached = totals(residuals)
 
 
 def mixing_rates(
-    docs: DataFrame, labelled: DataFrame, weights: dict, id_col: str = "doc_id", domain_col: str = "lang"
+    docs: DataFrame, labelled: DataFrame, weights: dict, id_col: str = "doc_id", domain_col: str = "lang",
+    keep_all: bool = False,
 ) -> DataFrame:
     """How often to use each document so that domains get their ``weights`` of all tokens.
 
     ``labelled`` has the ids and domains of documents whose domain is known.
     Domains without a weight get none.  The total is the smallest for which no
     domain has to shrink, so rates rest near 1 or above and documents are
-    repeated rather than dropped.  Returns ``docs`` with ``n_tokens`` (runs of
-    non-blank characters), ``membership`` and ``rate``.  NULL texts have no
-    tokens and do not matter to the totals.
+    repeated rather than dropped.  With ``keep_all`` every rate is at least 1, in
+    domains without a weight too, and the total as large as that takes.
+
+    Returns ``docs`` with ``n_tokens`` (runs of non-blank characters),
+    ``membership`` and ``rate``.  NULL texts have no tokens and do not matter to
+    the totals.
     """
     folder = job_dir(docs.sparkSession, "mixing")
     slim = docs.withColumn("n_tokens", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
@@ -145,12 +160,12 @@ def mixing_rates(
     sizes = np.array([size.get(k) or 0.0 for k in range(len(names))])
     wanted = (share > 0) & (sizes > 0)
     scale = (sizes[wanted] / share[wanted]).max() if wanted.any() else 0.0
-    residuals, _ = fit_rates(members, share * scale)
+    residuals, _ = fit_rates(members, share * scale, keep_all=keep_all)
 
     @F.arrow_udf("double")
     def rate(membership: pa.Array) -> pa.Array:
         p = membership.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(names))
-        return pa.array(_rates(p, residuals))
+        return pa.array(_rates(p, residuals, 1.0 if keep_all else 0.0))
 
     return members.withColumn("rate", rate("membership"))
 

@@ -96,6 +96,24 @@ def test_rates_reach_the_target_shares(spark):
     assert len(repeated) > 380 and max(r["count"] for r in repeated) >= 2
 
 
+def test_mixing_can_keep_every_document(spark):
+    # Half the words are common to both languages, so memberships are soft.
+    rng = random.Random(9)
+    kinds = {"en": "the of and with".split(), "de": "der und für ist".split(), "nl": "het een van niet".split()}
+    rows = []
+    for i in range(600):
+        lang = "nl" if i % 20 == 0 else "en" if i % 4 else "de"
+        words = rng.choices(kinds[lang] + ["radio", "hotel", "taxi", "film"], k=rng.randint(3, 60))
+        rows.append((i, lang, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    rated = mixing_rates(docs.drop("lang"), docs.select("doc_id", "lang"), {"en": 0.5, "de": 0.5}, keep_all=True).cache()
+    assert rated.agg(F.min("rate")).first()[0] >= 1
+    assert repeat_by_rate(rated).select("doc_id").distinct().count() == 600
+    tokens = [F.sum(F.col("rate") * F.col("n_tokens") * F.col("membership")[k]) for k in (0, 1)]
+    de, en = rated.agg(*tokens).first()
+    assert de == pytest.approx(en, rel=0.01)
+
+
 def test_mixing_without_domains_or_rows(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, lang string")
