@@ -22,6 +22,15 @@ from quarry.session import job_dir
 MIN_QUALITY = 0.7
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Stored ``docs`` with ``row_key``, unique even where ids repeat or are NULL: file number and place in the file."""
+    place = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = sorted(r[0] for r in place.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    key = F.shiftleft("_number", 40) + F.col("_index")
+    return place.join(F.broadcast(numbers), "_file").select(*docs.columns, key.alias("row_key"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that read like those labelled good."""
     scored = score_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
@@ -29,17 +38,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    repeated = groups.filter("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """The row with the smallest id of every near-duplicate group; repeated rows are copies too."""
+    keyed = with_row_key(docs)
+    folder = job_dir(spark, "one_of_each_group")
+    groups = near_duplicate_groups(keyed, "row_key").select(F.col("id").alias("row_key"), "component")
+    groups.write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component").agg(F.min_by("row_key", order).alias("row_key"))
+    repeated = groups.join(first, "row_key", "left_anti")
+    return keyed.join(repeated, "row_key", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
-    found = find_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    leaked = found.filter(F.size("spans") > 0).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    found = find_passages(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), "row_key")
+    leaked = found.filter(F.size("spans") > 0).select(F.col("id").alias("row_key"))
+    return keyed.join(leaked, "row_key", "left_anti").select(*docs.columns)
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
