@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_passages, word_count
 from quarry.llm.language_model import score_texts
+from quarry.llm.license_scan import scan_licenses
 from quarry.llm.mixing import mixing_rates
 from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.personal_data import PATTERNS, find_personal_data
@@ -119,3 +120,17 @@ def training_order(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's tokens in training order; where each sequence lies."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return write_training_order(docs, job_dir(spark, "training_order"), default_tokenizer())
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that each document names or quotes, and how much of the best-covered wording it holds."""
+    found = scan_licenses(_table(spark, root, "documents"))
+    starts, named = F.col("phrases.start"), F.col("phrases.label")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    best = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0)))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.concat(named, F.col("notices.label"))).alias("labels"),
+        best.alias("score"),
+    )
