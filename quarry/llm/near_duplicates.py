@@ -1,15 +1,19 @@
 """Near-duplicate groups by an exact Jaccard join with adaptive prefixes.
 
-A document's set holds its distinct word shingles.  Shingles are ordered from
-rare to common over the whole corpus.  Two sets that are similar enough share
-at least ``m`` of the first ``n - need + m`` shingles of each, for every ``m``.
-A longer prefix costs more look-ups but demands more shared shingles before a
-pair is compared, so each document takes the ``m`` with the smallest expected
-cost.  Documents with too few shingles that occur elsewhere drop out at once.
+A document's set holds its distinct word shingles.  Take any order of all
+shingles: two sets that are similar enough share at least ``m`` of the first
+``n - need + m`` shingles of each, for every ``m``.  That is used twice.
+
+First in the order of the shingles' hashes, to find the few documents that may
+have a partner at all: a quarter of each set is enough to tell.  Equal sets
+are one by then.  For the documents left, shingles are counted and ordered from
+rare to common.  A longer prefix costs more look-ups but demands more shared
+shingles before a pair is compared, so each document takes the ``m`` with the
+smallest expected cost.
 
 Links are found in two passes: first each shingle's members against its most
 typical member, which joins almost every group, then all remaining pairs
-between different groups.  Size, shared-shingle and bitmap bounds discard
+between different components.  Size, shared-shingle and bitmap bounds discard
 pairs inside the joins; every surviving pair is compared exactly.
 """
 
@@ -26,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.blocks import add_up, corpus_totals, count_over_corpus, unpack, write_blocks
+from quarry.llm.blocks import split_rows
 from quarry.llm.words import distinct, hash_words, shingle_hashes
 from quarry.operators.graph import connected_components
 from quarry.session import job_dir
@@ -34,10 +38,12 @@ from quarry.session import job_dir
 BITMAP_WORDS = 16
 BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]
 COMPARE_COST = 4  # one exact comparison, in shingle look-ups
+SALTS = 64  # parts of a large group of equal sets
 
+_SET = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("same_set", pa.binary()), ("sample", pa.list_(pa.int64()))])
 _PROFILE = pa.schema(
     [("id", pa.int64()), ("n_shingles", pa.int64()), ("n_shared", pa.int64()), ("must_share", pa.int64()),
-     ("same_set", pa.binary()), ("shingles", pa.binary()), ("prefix", pa.list_(pa.int64()))]
+     ("shingles", pa.binary()), ("prefix", pa.list_(pa.int64()))]
     + [(name, pa.int64()) for name in BITMAP]
 )
 
@@ -48,63 +54,109 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return [distinct(shingle_hashes(hashes[a:b], max(1, min(size, b - a)))) for a, b in pairwise(first)]
 
 
-def _profile(doc_id: int | None, shingles: np.ndarray, spread: np.ndarray, percent: int) -> dict:
-    """One document's row; ``spread`` is the number of documents with each shingle."""
-    n = len(shingles)
-    need = -(-percent * n // 100)
-    shared = spread > 1
-    row = {"id": doc_id, "n_shingles": n}
-    if not n or shared.sum() < need or doc_id is None:
-        return row
-    order = np.lexsort((shingles, spread))
-    visits = np.cumsum(spread[order] - 1)[n - need :]
+def _need(n: int, percent: int) -> int:
+    """Shingles that a set of ``n`` shares with any similar one."""
+    return -(-percent * n // 100)
+
+
+def _must_find(n: int, percent: int) -> int:
+    """How many shared shingles the sample of a set of ``n`` is long enough to promise."""
+    return 1 + (n - _need(n, percent)) // 4
+
+
+def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every document's set size, a digest of its set, and the set's first shingles by hash."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in split_rows(whole)):
+            rows = []
+            for doc_id, own in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"), words)):
+                n = len(own)
+                row = {"id": doc_id, "n_shingles": n}
+                if n and doc_id is not None:
+                    row["same_set"] = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+                    row["sample"] = own[: n - _need(n, percent) + _must_find(n, percent)].view(np.int64)
+                rows.append(row)
+            yield pa.RecordBatch.from_pylist(rows, _SET)
+
+    return docs.mapInArrow(summarise, "id long, n_shingles long, same_set binary, sample array<long>")
+
+
+def _links_between_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(first, same_set)`` of every distinct set, and links ``(a, b)`` that join all its documents.
+
+    A set can belong to a third of all documents.  Each is linked to the
+    smallest id in one of many parts of its group, and those to each other.
+    """
+    salted = sets.select("id", "same_set", F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt"))
+    parts = salted.groupBy("same_set", "salt").agg(F.min("id").alias("near"), F.count(F.lit(1)).alias("n"))
+    first = parts.groupBy("same_set").agg(F.min("near").alias("first"), F.sum("n").alias("n"))
+    near = salted.join(parts.filter("n > 1"), ["same_set", "salt"]).select(F.col("near").alias("a"), F.col("id").alias("b"))
+    far = parts.join(first.filter("n > 1").drop("n"), "same_set").select(F.col("first").alias("a"), F.col("near").alias("b"))
+    return first.select("first", "same_set"), near.unionByName(far).filter("a <> b")
+
+
+def _may_have_partner(unique: DataFrame, percent: int) -> DataFrame:
+    """Ids of the sets whose sample holds enough shingles of other samples."""
+    sample = unique.select("id", F.explode("sample").alias("shingle"))
+    shared = sample.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    found = sample.join(shared, "shingle", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("found"))
+    # The smallest similar set promises the least.
+    smallest = F.ceil(F.col("n_shingles") * percent / 100)
+    promised = 1 + F.floor((smallest - F.ceil(smallest * percent / 100)) / 4)
+    return unique.select("id", "n_shingles").join(found, "id").filter(F.col("found") >= promised).select("id").distinct()
+
+
+def _profile(doc_id: int, own: np.ndarray, shared: np.ndarray, spread: np.ndarray, percent: int) -> dict | None:
+    """One document's join columns; ``spread`` is the number of documents with each of its ``shared`` shingles."""
+    n = len(own)
+    need = _need(n, percent)
+    if len(shared) < need:
+        return None
+    order = np.lexsort((shared, spread))
+    visits = np.concatenate([np.zeros(n - len(shared), np.int64), np.cumsum(spread[order] - 1)])[n - need :]
     must_share = int(np.argmin(visits * (1 + COMPARE_COST / np.arange(1, need + 1)))) + 1
-    prefix = order[: n - need + must_share]
     bits = np.zeros(64 * BITMAP_WORDS, bool)
-    bits[shingles % np.uint64(len(bits))] = True
-    return row | {
-        "n_shared": int(shared.sum()),
+    bits[own % np.uint64(len(bits))] = True
+    return {
+        "id": doc_id,
+        "n_shingles": n,
+        "n_shared": len(shared),
         "must_share": must_share,
-        "same_set": hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
-        "shingles": shingles.tobytes(),
-        "prefix": shingles[prefix[shared[prefix]]].view(np.int64),
+        "shingles": own.tobytes(),
+        "prefix": shared[order[: len(shared) - need + must_share]],
         **dict(zip(BITMAP, np.packbits(bits).view(np.int64).tolist())),
     }
 
 
-def profiles(docs: DataFrame, folder: str, words: int, percent: int) -> DataFrame:
-    """Set size of every document, and the join columns of those that may have a partner."""
+def _profiles(docs: DataFrame, folder: str, words: int, percent: int) -> DataFrame:
+    """Join columns of the documents that still may have a partner once all their shingles are counted."""
+    spark = docs.sparkSession
 
-    def keys(batch: pa.RecordBatch):
-        found = np.concatenate(shingle_sets(batch.column("text"), words))
-        return add_up(found, np.ones(len(found), np.int64))[0]
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in split_rows(whole)):
+            found = [own.view(np.int64) for own in shingle_sets(batch.column("text"), words)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in batches:
-            for i in range(len(packed)):
-                row = packed.slice(i, 1).to_pylist()[0]
-                batch = unpack(row["rows"])
-                sets = shingle_sets(batch.column("text"), words)
-                flat = np.concatenate(sets)
-                spread = corpus_totals(row)[add_up(flat, np.ones(len(flat), np.int64))[1]]
-                cuts = np.cumsum([0, *map(len, sets)])
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        _profile(doc_id, own, spread[a:b], percent)
-                        for doc_id, own, (a, b) in zip(batch.column("id").to_pylist(), sets, pairwise(cuts))
-                    ],
-                    _PROFILE,
-                )
-
-    blocks = write_blocks(docs, f"{folder}/blocks")
+        for batch in batches:
+            rows = []
+            for doc_id, own, counts in zip(batch.column("id").to_pylist(), batch.column("shingles"), batch.column("counts")):
+                shared, spread = (counts.values.field(k).to_numpy() for k in (0, 1))
+                rows.append(_profile(doc_id, own.values.to_numpy().view(np.uint64), shared, spread, percent))
+            yield pa.RecordBatch.from_pylist([row for row in rows if row], _PROFILE)
+
+    numbered = docs.mapInArrow(sets, "id long, shingles array<long>").withColumn("set", F.monotonically_increasing_id())
+    numbered.write.parquet(f"{folder}/sets")
+    found = spark.read.parquet(f"{folder}/sets")
+    each = found.select("set", F.explode("shingles").alias("shingle"))
+    spread = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).filter("spread > 1")
+    counts = each.join(spread, "shingle").groupBy("set").agg(F.collect_list(F.struct("shingle", "spread")).alias("counts"))
     kinds = ", ".join(f"{name} long" for name in BITMAP)
-    counted, _ = count_over_corpus(blocks, keys, f"{folder}/spread")
-    counted.mapInArrow(
-        profile,
-        "id long, n_shingles long, n_shared long, must_share long, same_set binary, "
-        f"shingles binary, prefix array<long>, {kinds}",
+    found.join(counts, "set").select("id", "shingles", "counts").mapInArrow(
+        profile, f"id long, n_shingles long, n_shared long, must_share long, shingles binary, prefix array<long>, {kinds}"
     ).write.parquet(f"{folder}/profiles")
-    return docs.sparkSession.read.parquet(f"{folder}/profiles")
+    return spark.read.parquet(f"{folder}/profiles")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -139,7 +191,7 @@ def _shared_enough(rows: DataFrame) -> DataFrame:
     """Pairs with as many common prefix shingles as the less demanding side asks for."""
     return (
         rows.groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("common"), F.max("must_share").alias("must_share"))
+        .agg(F.count(F.lit(1)).alias("common"), F.min("must_share").alias("must_share"))
         .filter("common >= must_share")
         .select("a", "b")
     )
@@ -157,57 +209,55 @@ def near_duplicate_groups(
     are one document with several texts; a NULL id stays alone, with a NULL
     component.  Other columns are ignored.
     """
-    folder = job_dir(docs.sparkSession, "near_duplicates")
+    spark = docs.sparkSession
+    folder = job_dir(spark, "near_duplicates")
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profile = profiles(slim, folder, words, percent)
-    candidates = profile.filter("same_set IS NOT NULL")
+    _summaries(slim, words, percent).write.parquet(f"{folder}/summaries")
+    summaries = spark.read.parquet(f"{folder}/summaries")
+    first, copies = _links_between_copies(summaries.filter("same_set IS NOT NULL"))
+    unique = summaries.join(first.withColumnRenamed("first", "id"), ["id", "same_set"], "left_semi")
+    _may_have_partner(unique, percent).write.parquet(f"{folder}/open")
+    still_open = spark.read.parquet(f"{folder}/open")
+    sets = _profiles(slim.join(still_open, "id", "left_semi"), folder, words, percent)
 
-    copies = candidates.groupBy("same_set").agg(F.min("id").alias("first"))
-    same = candidates.select("id", "same_set").join(copies, "same_set").select(
-        F.col("first").alias("a"), F.col("id").alias("b")
-    )
-    unique = candidates.join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     member = F.struct(
         (1 - F.col("n_shared") / F.col("n_shingles")).alias("own_share"),
         "id", "n_shingles", "n_shared", "must_share", *BITMAP,
     )
-    unique.select(F.explode("prefix").alias("shingle"), member.alias("x")).write.parquet(f"{folder}/prefixes")
-    prefixes = docs.sparkSession.read.parquet(f"{folder}/prefixes")
+    sets.select(F.explode("prefix").alias("shingle"), member.alias("x")).write.parquet(f"{folder}/prefixes")
+    prefixes = spark.read.parquet(f"{folder}/prefixes")
+
+    def compare(candidates: DataFrame, number: int) -> DataFrame:
+        pairs = _shared_enough(
+            candidates.select(
+                F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.must_share", "y.must_share").alias("must_share")
+            )
+        )
+        _similar(pairs, sets, percent).write.parquet(f"{folder}/links/pass={number}")
+        return spark.read.parquet(f"{folder}/links").select("a", "b")
 
     # Each shingle's members against the one with the fewest shingles of its own.
     typical = prefixes.groupBy("shingle").agg(F.min("x").alias("y"))
-    near_typical = prefixes.join(typical, "shingle").filter(
-        (F.col("x.id") != F.col("y.id")) & _possible("x", "y", percent)
+    links = compare(
+        prefixes.join(typical, "shingle").filter((F.col("x.id") != F.col("y.id")) & _possible("x", "y", percent)), 1
     )
-    pairs = _shared_enough(
-        near_typical.select(
-            F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.must_share", "y.must_share").alias("must_share")
-        )
-    )
-    _similar(pairs, unique, percent).write.parquet(f"{folder}/links/pass=1")
-    links = docs.sparkSession.read.parquet(f"{folder}/links/pass=1")
-
-    # All other pairs, unless both are linked to the same typical member.
-    hubs = links.select("b").distinct().select(F.col("b").alias("a"), "b").unionByName(links)
-    spokes = hubs.groupBy("b").count().join(hubs, "b").groupBy("a").agg(F.max(F.struct("count", "b")).alias("hub"))
-    grouped = prefixes.join(spokes.select(F.col("a").alias("of"), "hub.b"), F.col("x.id") == F.col("of"), "left").select(
-        "shingle", "x", F.coalesce("b", "x.id").alias("hub")
+
+    # All other pairs, unless they are in one component already.
+    known = connected_components(links)
+    grouped = prefixes.join(known, F.col("x.id") == F.col("node"), "left").select(
+        "shingle", "x", F.coalesce("label", "x.id").alias("component")
     )
-    mixed = grouped.groupBy("shingle").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).filter("low < high")
+    mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_lists = grouped.join(mixed.select("shingle"), "shingle", "left_semi")
-    others = open_lists.select("shingle", F.col("x").alias("y"), F.col("hub").alias("other_hub"))
-    between = open_lists.join(others, "shingle").filter(
-        (F.col("x.id") < F.col("y.id")) & (F.col("hub") != F.col("other_hub")) & _possible("x", "y", percent)
-    )
-    pairs = _shared_enough(
-        between.select(
-            F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.must_share", "y.must_share").alias("must_share")
-        )
+    others = open_lists.select("shingle", F.col("x").alias("y"), F.col("component").alias("other"))
+    links = compare(
+        open_lists.join(others, "shingle").filter(
+            (F.col("x.id") < F.col("y.id")) & (F.col("component") != F.col("other")) & _possible("x", "y", percent)
+        ),
+        2,
     )
-    _similar(pairs, unique, percent).write.parquet(f"{folder}/links/pass=2")
 
-    found = docs.sparkSession.read.parquet(f"{folder}/links").select("a", "b")
-    labels = connected_components(found.unionByName(same).filter("a <> b"))
-    return profile.select("id", "n_shingles").join(
+    labels = connected_components(links.unionByName(copies))
+    return summaries.select("id", "n_shingles").join(
         labels.withColumnRenamed("node", "id"), "id", "left"
     ).select("id", "n_shingles", F.coalesce("label", "id").alias("component"))
