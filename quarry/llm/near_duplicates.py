@@ -43,7 +43,7 @@ SALTS = 64  # parts of a large group of equal sets
 _SET = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("same_set", pa.binary()), ("sample", pa.list_(pa.int64()))])
 _PROFILE = pa.schema(
     [("id", pa.int64()), ("n_shingles", pa.int64()), ("n_shared", pa.int64()), ("must_share", pa.int64()),
-     ("shingles", pa.binary()), ("prefix", pa.list_(pa.int64()))]
+     ("shared", pa.binary()), ("prefix", pa.list_(pa.int64()))]
     + [(name, pa.int64()) for name in BITMAP]
 )
 
@@ -82,48 +82,52 @@ def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(summarise, "id long, n_shingles long, same_set binary, sample array<long>")
 
 
-def _links_between_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(first, same_set)`` of every distinct set, and links ``(a, b)`` that join all its documents.
+def _links_between_copies(sets: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join all documents of each set, with the set of ``b``; no set's smallest id is a ``b``.
 
     A set can belong to a third of all documents.  Each is linked to the
     smallest id in one of many parts of its group, and those to each other.
     """
     salted = sets.select("id", "same_set", F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt"))
     parts = salted.groupBy("same_set", "salt").agg(F.min("id").alias("near"), F.count(F.lit(1)).alias("n"))
-    first = parts.groupBy("same_set").agg(F.min("near").alias("first"), F.sum("n").alias("n"))
-    near = salted.join(parts.filter("n > 1"), ["same_set", "salt"]).select(F.col("near").alias("a"), F.col("id").alias("b"))
-    far = parts.join(first.filter("n > 1").drop("n"), "same_set").select(F.col("first").alias("a"), F.col("near").alias("b"))
-    return first.select("first", "same_set"), near.unionByName(far).filter("a <> b")
+    first = parts.groupBy("same_set").agg(F.min("near").alias("first"), F.sum("n").alias("n")).filter("n > 1")
+    near = salted.join(parts.filter("n > 1"), ["same_set", "salt"]).select(F.col("near").alias("a"), F.col("id").alias("b"), "same_set")
+    far = parts.join(first.drop("n"), "same_set").select(F.col("first").alias("a"), F.col("near").alias("b"), "same_set")
+    return near.unionByName(far).filter("a <> b")
+
+
+def _with_spread(grams: DataFrame) -> DataFrame:
+    """``grams`` whose shingle occurs in more than one row, with the number of rows as ``spread``.
+
+    A set holds a shingle once, so none fills a task.  Both sides read the one shuffle.
+    """
+    dealt = grams.repartition("shingle")
+    return dealt.join(dealt.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).filter("spread > 1"), "shingle")
 
 
 def _may_have_partner(unique: DataFrame, percent: int) -> DataFrame:
     """Ids of the sets whose sample holds enough shingles of other samples."""
-    sample = unique.select("id", F.explode("sample").alias("shingle"))
-    shared = sample.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
-    found = sample.join(shared, "shingle", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("found"))
+    found = _with_spread(unique.select("id", "n_shingles", F.explode("sample").alias("shingle")))
     # The smallest similar set promises the least.
     smallest = F.ceil(F.col("n_shingles") * percent / 100)
     promised = 1 + F.floor((smallest - F.ceil(smallest * percent / 100)) / 4)
-    return unique.select("id", "n_shingles").join(found, "id").filter(F.col("found") >= promised).select("id").distinct()
+    return found.groupBy("id", "n_shingles").agg(F.count(F.lit(1)).alias("found")).filter(F.col("found") >= promised).select("id").distinct()
 
 
-def _profile(doc_id: int, own: np.ndarray, shared: np.ndarray, spread: np.ndarray, percent: int) -> dict | None:
+def _profile(doc_id: int, n: int, shared: np.ndarray, spread: np.ndarray, percent: int) -> dict:
     """One document's join columns; ``spread`` is the number of documents with each of its ``shared`` shingles."""
-    n = len(own)
     need = _need(n, percent)
-    if len(shared) < need:
-        return None
     order = np.lexsort((shared, spread))
     visits = np.concatenate([np.zeros(n - len(shared), np.int64), np.cumsum(spread[order] - 1)])[n - need :]
     must_share = int(np.argmin(visits * (1 + COMPARE_COST / np.arange(1, need + 1)))) + 1
     bits = np.zeros(64 * BITMAP_WORDS, bool)
-    bits[own % np.uint64(len(bits))] = True
+    bits[shared % len(bits)] = True
     return {
         "id": doc_id,
         "n_shingles": n,
         "n_shared": len(shared),
         "must_share": must_share,
-        "shingles": own.tobytes(),
+        "shared": np.sort(shared).tobytes(),
         "prefix": shared[order[: len(shared) - need + must_share]],
         **dict(zip(BITMAP, np.packbits(bits).view(np.int64).tolist())),
     }
@@ -140,31 +144,32 @@ def _profiles(docs: DataFrame, folder: str, words: int, percent: int) -> DataFra
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            columns = (batch.column(name).to_pylist() for name in ("id", "n_shingles"))
             rows = []
-            for doc_id, own, counts in zip(batch.column("id").to_pylist(), batch.column("shingles"), batch.column("counts")):
+            for doc_id, n, counts in zip(*columns, batch.column("counts")):
                 shared, spread = (counts.values.field(k).to_numpy() for k in (0, 1))
-                rows.append(_profile(doc_id, own.values.to_numpy().view(np.uint64), shared, spread, percent))
-            yield pa.RecordBatch.from_pylist([row for row in rows if row], _PROFILE)
+                rows.append(_profile(doc_id, n, shared, spread, percent))
+            yield pa.RecordBatch.from_pylist(rows, _PROFILE)
 
     numbered = docs.mapInArrow(sets, "id long, shingles array<long>").withColumn("set", F.monotonically_increasing_id())
     numbered.write.parquet(f"{folder}/sets")
-    found = spark.read.parquet(f"{folder}/sets")
-    each = found.select("set", F.explode("shingles").alias("shingle"))
-    spread = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).filter("spread > 1")
-    counts = each.join(spread, "shingle").groupBy("set").agg(F.collect_list(F.struct("shingle", "spread")).alias("counts"))
+    grams = spark.read.parquet(f"{folder}/sets").select("set", "id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    counts = _with_spread(grams).groupBy("set", "id", "n_shingles").agg(F.collect_list(F.struct("shingle", "spread")).alias("counts"))
+    enough = F.size("counts") * 100 >= F.col("n_shingles") * percent
     kinds = ", ".join(f"{name} long" for name in BITMAP)
-    found.join(counts, "set").select("id", "shingles", "counts").mapInArrow(
-        profile, f"id long, n_shingles long, n_shared long, must_share long, shingles binary, prefix array<long>, {kinds}"
+    counts.filter(enough).select("id", F.col("n_shingles").cast("long"), "counts").mapInArrow(
+        profile, f"id long, n_shingles long, n_shared long, must_share long, shared binary, prefix array<long>, {kinds}"
     ).write.parquet(f"{folder}/profiles")
     return spark.read.parquet(f"{folder}/profiles")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """Bounds that every pair of similar sets meets."""
+    """Bounds that every pair of similar sets meets; bitmaps hold the shingles that other documents have."""
     both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    shared = F.col(f"{a}.n_shared") + F.col(f"{b}.n_shared")
     differ = reduce(add, (F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in BITMAP))
     overlap = F.least(F.col(f"{a}.n_shared"), F.col(f"{b}.n_shared"))
-    return (overlap * (100 + percent) >= both * percent) & (differ * (100 + percent) <= both * (100 - percent))
+    return (overlap * (100 + percent) >= both * percent) & ((shared - differ) * (100 + percent) >= 2 * both * percent)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -173,16 +178,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
+            for left, right, both in zip(batch.column("left"), batch.column("right"), batch.column("n").to_pylist()):
+                x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (left, right))
                 common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+                keep.append(100 * common >= percent * (both - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    side = lambda name, column: sets.select(F.col("id").alias(name), F.col("shared").alias(column), F.col("n_shingles").alias(f"n_{name}"))
     return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("a", "b", "left", "right")
+        pairs.join(side("a", "left"), "a")
+        .join(side("b", "right"), "b")
+        .select("a", "b", "left", "right", (F.col("n_a") + F.col("n_b")).alias("n"))
         .mapInArrow(compare, "a long, b long")
     )
 
@@ -214,8 +220,10 @@ def near_duplicate_groups(
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     _summaries(slim, words, percent).write.parquet(f"{folder}/summaries")
     summaries = spark.read.parquet(f"{folder}/summaries")
-    first, copies = _links_between_copies(summaries.filter("same_set IS NOT NULL"))
-    unique = summaries.join(first.withColumnRenamed("first", "id"), ["id", "same_set"], "left_semi")
+    known_sets = summaries.filter("same_set IS NOT NULL")
+    _links_between_copies(known_sets).write.parquet(f"{folder}/copies")
+    copies = spark.read.parquet(f"{folder}/copies")
+    unique = known_sets.join(copies.select(F.col("b").alias("id"), "same_set"), ["id", "same_set"], "left_anti")
     _may_have_partner(unique, percent).write.parquet(f"{folder}/open")
     still_open = spark.read.parquet(f"{folder}/open")
     sets = _profiles(slim.join(still_open, "id", "left_semi"), folder, words, percent)
@@ -257,7 +265,7 @@ def near_duplicate_groups(
         2,
     )
 
-    labels = connected_components(links.unionByName(copies))
+    labels = connected_components(links.unionByName(copies.select("a", "b")))
     return summaries.select("id", "n_shingles").join(
         labels.withColumnRenamed("node", "id"), "id", "left"
     ).select("id", "n_shingles", F.coalesce("label", "id").alias("component"))
