@@ -11,15 +11,18 @@ rare to common.  A longer prefix costs more look-ups but demands more shared
 shingles before a pair is compared, so each document takes the ``m`` with the
 smallest expected cost.
 
-Links are found in two passes: first each shingle's members against its most
-typical member, which joins almost every group, then all remaining pairs
-between different components.  Size, shared-shingle and bitmap bounds discard
-pairs inside the joins; every surviving pair is compared exactly.
+Links are found in rounds.  Each document is compared with the one it shares
+most with among the most typical members of its shingles, unless both are in
+one component already; this joins almost every group at the cost of one
+comparison a document.  When a round finds nothing new, all remaining pairs
+between different components follow.  Size, shared-shingle and bitmap bounds
+discard pairs inside the joins; every surviving pair is compared exactly.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
@@ -163,13 +166,18 @@ def _profiles(docs: DataFrame, folder: str, words: int, percent: int) -> DataFra
     return spark.read.parquet(f"{folder}/profiles")
 
 
-def _possible(a: str, b: str, percent: int) -> Column:
-    """Bounds that every pair of similar sets meets; bitmaps hold the shingles that other documents have."""
+def _sizes_fit(a: str, b: str, percent: int) -> Column:
+    """Whether two sets hold enough shingles that other documents have too."""
+    both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return F.least(F.col(f"{a}.n_shared"), F.col(f"{b}.n_shared")) * (100 + percent) >= both * percent
+
+
+def _bitmaps_fit(a: str, b: str, percent: int) -> Column:
+    """Whether bitmaps of those shingles differ in few enough places for two similar sets."""
     both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     shared = F.col(f"{a}.n_shared") + F.col(f"{b}.n_shared")
     differ = reduce(add, (F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in BITMAP))
-    overlap = F.least(F.col(f"{a}.n_shared"), F.col(f"{b}.n_shared"))
-    return (overlap * (100 + percent) >= both * percent) & ((shared - differ) * (100 + percent) >= 2 * both * percent)
+    return (shared - differ) * (100 + percent) >= 2 * both * percent
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -194,12 +202,23 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_enough(rows: DataFrame) -> DataFrame:
-    """Pairs with as many common prefix shingles as the less demanding side asks for."""
+    """Pairs ``(a, b, common)`` with as many common prefix shingles as the less demanding side asks for."""
+    least = F.least("x.must_share", "y.must_share").alias("must_share")
     return (
-        rows.groupBy("a", "b")
+        rows.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), least)
+        .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("common"), F.min("must_share").alias("must_share"))
         .filter("common >= must_share")
-        .select("a", "b")
+        .drop("must_share")
+    )
+
+
+def _in_components(prefixes: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``prefixes`` with the ``component`` that each document is in so far."""
+    if known is None:
+        return prefixes.withColumn("component", F.col("x.id"))
+    return prefixes.join(known, F.col("x.id") == F.col("node"), "left").select(
+        "shingle", "x", F.coalesce("label", "x.id").alias("component")
     )
 
 
@@ -228,42 +247,35 @@ def near_duplicate_groups(
     still_open = spark.read.parquet(f"{folder}/open")
     sets = _profiles(slim.join(still_open, "id", "left_semi"), folder, words, percent)
 
-    member = F.struct(
-        (1 - F.col("n_shared") / F.col("n_shingles")).alias("own_share"),
-        "id", "n_shingles", "n_shared", "must_share", *BITMAP,
-    )
-    sets.select(F.explode("prefix").alias("shingle"), member.alias("x")).write.parquet(f"{folder}/prefixes")
-    prefixes = spark.read.parquet(f"{folder}/prefixes")
-
-    def compare(candidates: DataFrame, number: int) -> DataFrame:
-        pairs = _shared_enough(
-            candidates.select(
-                F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.must_share", "y.must_share").alias("must_share")
-            )
-        )
-        _similar(pairs, sets, percent).write.parquet(f"{folder}/links/pass={number}")
-        return spark.read.parquet(f"{folder}/links").select("a", "b")
+    own_share = (1 - F.col("n_shared") / F.col("n_shingles")).alias("own_share")
+    narrow = (own_share, "id", "n_shingles", "n_shared", "must_share")
+    shingle = F.explode("prefix").alias("shingle")
 
-    # Each shingle's members against the one with the fewest shingles of its own.
-    typical = prefixes.groupBy("shingle").agg(F.min("x").alias("y"))
-    links = compare(
-        prefixes.join(typical, "shingle").filter((F.col("x.id") != F.col("y.id")) & _possible("x", "y", percent)), 1
-    )
+    def store_similar(pairs: DataFrame, number: int) -> DataFrame:
+        _similar(pairs, sets, percent).write.parquet(f"{folder}/links/round={number}")
+        return spark.read.parquet(f"{folder}/links/round={number}")
 
-    # All other pairs, unless they are in one component already.
-    known = connected_components(links)
-    grouped = prefixes.join(known, F.col("x.id") == F.col("node"), "left").select(
-        "shingle", "x", F.coalesce("label", "x.id").alias("component")
-    )
-    mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_lists = grouped.join(mixed.select("shingle"), "shingle", "left_semi")
-    others = open_lists.select("shingle", F.col("x").alias("y"), F.col("component").alias("other"))
-    links = compare(
-        open_lists.join(others, "shingle").filter(
-            (F.col("x.id") < F.col("y.id")) & (F.col("component") != F.col("other")) & _possible("x", "y", percent)
-        ),
-        2,
+    known = None
+    for number in itertools.count():
+        members = _in_components(sets.select(shingle, F.struct(*narrow).alias("x")), known)
+        typical = members.groupBy("shingle").agg(F.min(F.struct("x", "component")).alias("t")).select(
+            "shingle", F.col("t.x").alias("y"), F.col("t.component").alias("other")
+        )
+        met = members.join(typical, "shingle").filter((F.col("component") != F.col("other")) & _sizes_fit("x", "y", percent))
+        nearest = _shared_enough(met).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
+        if store_similar(nearest, number).isEmpty():
+            break
+        known = connected_components(spark.read.parquet(f"{folder}/links").select("a", "b"))
+
+    members = _in_components(sets.select(shingle, F.struct(*narrow, *BITMAP).alias("x")), known)
+    mixed = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    left = members.join(mixed.select("shingle"), "shingle", "left_semi")
+    right = left.select("shingle", F.col("x").alias("y"), F.col("component").alias("other"))
+    between = left.join(right, "shingle").filter(
+        (F.col("component") < F.col("other")) & _sizes_fit("x", "y", percent) & _bitmaps_fit("x", "y", percent)
     )
+    store_similar(_shared_enough(between), number + 1)
+    links = spark.read.parquet(f"{folder}/links").select("a", "b")
 
     labels = connected_components(links.unionByName(copies.select("a", "b")))
     return summaries.select("id", "n_shingles").join(
