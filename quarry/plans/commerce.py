@@ -330,7 +330,7 @@ def cohort_products(
     return (
         t.raw("products")
         .filter(fold("product_category_name_english").isin(*folded))
-        .join(sold.select("product_id"), "product_id", "left_semi")
+        .join(sold.select("product_id").distinct(), "product_id", "left_semi")
     )
 
 

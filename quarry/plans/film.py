@@ -376,11 +376,12 @@ def female_majority_movies(spark: SparkSession, root: str, threshold: float = 0.
     ``n_movies_mixed_cast`` counts those that also have a male credit.
     """
     t = Tables(spark, root)
+    # Counted before the join with the movies, which then sees one row for each.
     per_movie = (
         _gendered_credits(t)
-        .join(t.raw("movies").select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
         .groupBy("movie_id")
         .agg(F.count_if(F.col("gender") == "F").alias("f"), F.count_if(F.col("gender") == "M").alias("m"))
+        .join(t.raw("movies").select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
     )
     share = F.try_divide(F.col("f").cast("double"), (F.col("f") + F.col("m")).cast("double"))
     majority = share > F.lit(threshold)

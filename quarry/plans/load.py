@@ -178,14 +178,15 @@ REFERENCES = (
 def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Per reference between tables: non-NULL references and how many find no parent.
 
-    The child table is de-duplicated first (copies count once); list
+    The child table is de-duplicated first (copies count once), on its key and
+    the reference alone where it has a key; list
     columns count each element.  Parents are joined on their distinct keys,
     so the check is one shuffle join per relation, with the aggregate partial.
     """
     t = Tables(spark, root)
     parts = []
     for child, col, parent, pcol in REFERENCES:
-        rows = t.raw(child).distinct()
+        rows = t.clean(child, col) if KEYS[child] else t.clean(child)
         ref = rows.select(F.explode(col).alias("_ref")) if col == "director_ids" else rows.select(
             F.col(col).alias("_ref")
         )

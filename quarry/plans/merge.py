@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from quarry.plans.load import default_output
 from quarry.sources.tables import Tables
 
+ROWS_PER_FILE = 1_000_000  # a larger batch is written by several tasks
 APPLIED = "run long, batch string, version string, content string"
 
 
@@ -64,23 +65,25 @@ class MergedTable:
         values = [c for c in batches.columns if c != batch_col]
         rows = batches.withColumn("batch", F.col(batch_col).cast("string")).select("batch", *values)
         content = rows.distinct().groupBy("batch").agg(
+            F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).alias("parts"),
             F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64(*values).cast("decimal(38,0)"))).alias("content")
         )
         done = self.applied()
         run = (done.agg(F.max("run")).first()[0] or 0) + 1
         version = uuid.uuid4().hex
         pending = content.join(done.select("batch", "content"), ["batch", "content"], "left_anti").select(
-            F.lit(run).cast("long").alias("run"), "batch", F.lit(version).alias("version"), "content"
+            F.lit(run).cast("long").alias("run"), "batch", F.lit(version).alias("version"), "content", "parts"
         ).checkpoint(eager=True)
         if pending.isEmpty():
             return
         (
-            rows.join(pending.select("batch"), "batch", "left_semi")
+            rows.join(pending.select("batch", "parts"), "batch")
             .dropDuplicates(["batch", *self.keys])
-            .repartition("batch")
+            .repartition("batch", F.pmod(F.xxhash64(*self.keys), F.col("parts")))
+            .drop("parts")
             .write.partitionBy("batch").parquet(f"{self.path}/deltas/version={version}")
         )
-        pending.coalesce(1).write.mode("append").json(f"{self.path}/applied")
+        pending.drop("parts").coalesce(1).write.mode("append").json(f"{self.path}/applied")
 
     def current(self) -> DataFrame:
         """Each key's row from its newest applied batch."""

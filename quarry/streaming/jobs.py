@@ -217,3 +217,40 @@ def review_stream_daily_keyword_hits(
     table = KeyedTable(spark, f"{target}/table", ["day"])
     _run(per_day.writeStream.outputMode("update").foreachBatch(table.upsert), f"{target}/checkpoint")
     return table.current()
+
+
+def complaint_stream_late_orders(
+    spark: SparkSession,
+    root: str,
+    max_score: int = 2,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """One alert for each review of up to ``max_score`` on an order delivered after its estimated date.
+
+    Orders and reviews are both streams, and either side may come first, any
+    time apart.  The join therefore keeps both without a time limit, but only
+    what can still give an alert: low scores, and orders that were late.
+    Copies are dropped by key before the join.  The Parquet sink commits each
+    batch's files together with the checkpoint, so a restart repeats no alert.
+    """
+    target = out or default_output(spark, "complaint_stream_late_orders", root)
+    days_late = F.date_diff(F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date"))
+    late = (
+        stream_table(spark, root, "shop_orders", max_files_per_trigger)
+        .select(F.col("order_id").alias("late_order"), days_late.alias("days_late"))
+        .filter("days_late >= 1")
+        .dropDuplicates(["late_order"])
+    )
+    complaints = (
+        stream_table(spark, root, "order_reviews", max_files_per_trigger)
+        .select("review_id", "order_id", "review_score", "review_creation_date")
+        .filter(F.col("review_score") <= F.lit(max_score))
+        .dropDuplicates(["review_id", "order_id"])
+    )
+    alerts = complaints.join(late, F.col("order_id") == F.col("late_order")).drop("late_order")
+    _run(
+        alerts.writeStream.outputMode("append").format("parquet").option("path", f"{target}/table"),
+        f"{target}/checkpoint",
+    )
+    return spark.read.schema(alerts.schema).parquet(f"{target}/table")

@@ -17,7 +17,7 @@ from quarry.functions.numeric import rounded_mean, safe_share
 from quarry.functions.text import fold, keyword_hit
 from quarry.functions.time import century_decade_label
 from quarry.operators.relational import folded_counts, rank_within
-from quarry.plans import commerce, film
+from quarry.plans import commerce, film, procedures, reports
 from quarry.sources.schemas import SCHEMAS
 
 
@@ -178,7 +178,8 @@ def shop(spark):
                ("r2", "o2", 1, None, None, _ts(2018, 4, 25), _ts(2018, 4, 26))]
     return write_tables(spark, {"geo": geo, "customers": customers, "products": products,
                                 "shop_orders": orders, "order_items": items,
-                                "order_payments": payments, "order_reviews": reviews})
+                                "order_payments": payments, "order_reviews": reviews,
+                                "sellers": [("s1", 200)]})
 
 
 def test_average_review_counts_each_order_once(spark, shop):
@@ -271,3 +272,66 @@ def test_credits_of_an_exact_title(spark, films):
 def test_most_credited_as_himself(spark, films):
     row = film.top_actor_by_role(spark, films).first()
     assert "Ann" in tuple(row) and "Abel" in tuple(row)
+
+
+def test_order_totals_on_each_item_before_a_date(spark, shop):
+    rows = commerce.order_item_totals(spark, shop, before="2018-09-02").collect()
+    assert len(rows) == 8
+    totals = {(r.total_order_price, r.no_of_products) for r in rows if r.order_id == "o1"}
+    assert totals == {(Decimal("30.00"), 3)}
+    assert {r.total_order_price for r in rows if r.order_id != "o1"} == {Decimal("10.00")}
+    # Items shipped on the date itself are not before it.
+    assert commerce.order_item_totals(spark, shop, before="2018-09-01").count() == 0
+
+
+def test_category_totals_of_one_day(spark):
+    products = [("p1", "x", "varleno", 10, 1, 500), ("p2", "y", "famaga", 10, 1, 700), ("p3", None, None, None, None, None)]
+    orders = [(o, "c1", status, _ts(2018, 3, day, 23, 59), None, None, _ts(2018, 3, 20))
+              for o, status, day in (("o1", "delivered", 1), ("o2", "canceled", 1), ("o3", "delivered", 2))]
+    items = [(o, n, p, "s1", _ts(2018, 9, 1), Decimal(price), Decimal("1.00")) for o, n, p, price in (
+        ("o1", 1, "p1", "10.00"), ("o1", 2, "p1", "0.01"), ("o1", 2, "p1", "0.01"), ("o1", 3, "p2", "7.00"),
+        ("o1", 4, "p3", "3.00"), ("o1", 5, "gone", "1.00"), ("o2", 1, "p1", "5.00"), ("o3", 1, "p1", "5.00"))]
+    root = write_tables(spark, {"products": products, "shop_orders": orders, "order_items": items})
+    rows = commerce.category_day_sales(spark, root, day="2018-03-01").collect()
+    got = [(r.order_item_id, r.product_category_name_english, r.avg_category_payment, r.category_total_sales) for r in rows]
+    assert [r[3] for r in got] == sorted((r[3] for r in got), reverse=True)
+    # The mean 5.005 rounds up; no category and an unknown product share one group.
+    assert sorted(got) == [
+        (1, "varleno", Decimal("5.01"), Decimal("10.01")), (2, "varleno", Decimal("5.01"), Decimal("10.01")),
+        (3, "famaga", Decimal("7.00"), Decimal("7.00")), (4, None, Decimal("2.00"), Decimal("4.00")),
+        (5, None, Decimal("2.00"), Decimal("4.00")),
+    ]
+
+
+def test_called_average_takes_its_arguments(spark, shop):
+    call = lambda **args: [r.avg_review for r in procedures.average_review_call(spark, shop, **args).collect()]
+    assert call() == [pytest.approx(3.0)]
+    assert call(category="famaga") == call(year=2017) == call(state_name="Other State") == [None]
+
+
+def test_movies_by_director_and_credits_of_a_year(spark, films):
+    found = film.movie_by_director(spark, films, title="DAWN", last_name="rex", first_name_part="I").collect()
+    assert sorted((r.id, r.director_id) for r in found) == [(1, 7), (2, 7)]
+    assert film.movie_by_director(spark, films, title="Daw", last_name="rex", first_name_part="i").count() == 0
+    rows = film.credits_by_title_year(spark, films, phrase="AW", year=1980).collect()
+    assert sorted((r.director_name, r.role, r.actor_name) for r in rows) == [
+        ("Di", "Himself", "Ann"), ("Di", "b", "Bo"), ("Ed", "Himself", "Ann"), ("Ed", "b", "Bo")]
+    assert film.credits_by_title_year(spark, films, phrase="aw", year=1999).count() == 0
+
+
+def test_reports_write_what_the_single_questions_answer(spark, shop, films):
+    out = tempfile.mkdtemp(prefix="quarry-out-")
+    states = {r.state: r for r in reports.review_challenge_report(spark, shop, out=f"{out}/reviews").collect()}
+    assert (states["TM"].mean_review, states["TM"].n_reviews, states["TM"].qualifies) == (3.0, 0, False)
+    assert [r.product_id for r in reports.cohort_session_report(spark, shop, out=f"{out}/cohort").collect()] == ["p3"]
+    written = lambda path: [tuple(r) for r in spark.read.parquet(f"{out}/{path}").collect()]
+    assert written("cohort/avg_weight") == [(Decimal("900.00"),)]
+    assert (written("cohort/seller_cities"), written("cohort/customer_cities")) == ([("Porto",)], [("Vila",)])
+    totals = reports.window_totals_report(spark, shop, before="2018-09-02", day="2018-03-01", out=f"{out}/totals")
+    assert totals.count() == 8 and len(written("totals/category_day")) == 3
+    metrics = {r.metric: r.value for r in reports.film_recap_report(spark, films, out=f"{out}/films").collect()}
+    assert metrics == {
+        "n_movies": 3, "multi_director_movies": 1, "max_directors": 2, "max_genres": 2, "movies_after_2000": 0,
+        "movies_1990s": 2, "min_year": 1980, "max_year": 1999, "avg_cast_size": 1.25, "max_cast_size": 2,
+        "n_actors": 2, "female_share": 50, "male_share": 50, "n_directors": 2, "female_majority_movies": 2,
+    }

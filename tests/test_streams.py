@@ -84,3 +84,21 @@ def test_order_counts_keep_late_and_repeated_rows(spark, sf001):
     _append(rest.unionByName(near.limit(100)), folder, 1)
     _check(spark, jobs.order_stream_daily_status_counts, "order_stream_daily_status_counts",
            sf001, root, out)
+
+
+def test_complaints_alert_once_whichever_side_comes_first(spark, sf001):
+    root, out = tempfile.mkdtemp(prefix="quarry-in-"), tempfile.mkdtemp(prefix="quarry-out-")
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    reviews = spark.read.parquet(f"{sf001}/order_reviews.parquet")
+    order_files, review_files = f"{root}/shop_orders.parquet", f"{root}/order_reviews.parquet"
+    # Half of the orders come before their reviews, the others after them; copies come in both runs.
+    _append(orders.filter(half), order_files, 2)
+    _append(reviews.filter(~half), review_files, 2)
+    first = jobs.complaint_stream_late_orders(spark, root, out=out, max_files_per_trigger=1)
+    assert first.count() == 0
+    _append(orders, order_files, 2)
+    _append(reviews, review_files, 2)
+    _check(spark, jobs.complaint_stream_late_orders, "complaint_stream_late_orders", sf001, root, out)
+    again = jobs.complaint_stream_late_orders(spark, root, out=out)
+    assert again.count() == again.select("review_id", "order_id").distinct().count() > 0
