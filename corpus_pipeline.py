@@ -8,7 +8,8 @@ for the next stage, so a failed run has every finished stage on disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_passages
@@ -22,19 +23,29 @@ from quarry.session import job_dir
 MIN_QUALITY = 0.7
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as one, so that none can clash with those that an operator adds."""
+    return F.struct(*docs.columns).alias("row")
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Stored ``docs`` with ``row_key``, unique even where ids repeat or are NULL: file number and place in the file."""
-    place = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    files = sorted(r[0] for r in place.select("_file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
-    key = F.shiftleft("_number", 40) + F.col("_index")
-    return place.join(F.broadcast(numbers), "_file").select(*docs.columns, key.alias("row_key"))
+    """Stored ``docs`` as ``row``, ``doc_id``, ``text`` and ``row_key``.
+
+    The key is made of file number and place in the file: unique even where ids repeat or are NULL.
+    """
+    place = docs.select(
+        whole_row(docs), "doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+    )
+    files = sorted(r[0] for r in place.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(pa.table({"file": pa.array(files, pa.string()), "number": pa.array(range(len(files)), pa.int64())}))
+    key = F.shiftleft("number", 40) + F.col("place")
+    return place.join(numbers, "file").select("row", "doc_id", "text", key.alias("row_key"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that read like those labelled good."""
-    scored = score_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return scored.filter(F.col("quality_score") >= MIN_QUALITY).select(*docs.columns)
+    scored = score_quality(docs.select(whole_row(docs), "text", "doc_id"), spark.read.parquet(f"{root}/labels.parquet"))
+    return scored.filter(F.col("quality_score") >= MIN_QUALITY).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,7 +58,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component").agg(F.min_by("row_key", order).alias("row_key"))
     repeated = groups.join(first, "row_key", "left_anti")
-    return keyed.join(repeated, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(repeated, "row_key", "left_anti").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -55,13 +66,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     keyed = with_row_key(docs)
     found = find_passages(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), "row_key")
     leaked = found.filter(F.size("spans") > 0).select(F.col("id").alias("row_key"))
-    return keyed.join(leaked, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(leaked, "row_key", "left_anti").select("row.*")
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated as often as the language weights ask for; none is lost."""
-    rated = mixing_rates(docs, docs.select("doc_id", "lang"), LANGUAGE_WEIGHTS, keep_all=True)
-    return repeat_by_rate(rated).select(*docs.columns)
+    slim = docs.select(whole_row(docs), "doc_id", "text")
+    rated = mixing_rates(slim, docs.select("doc_id", "lang"), LANGUAGE_WEIGHTS, keep_all=True)
+    return repeat_by_rate(rated).select("row.*")
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
