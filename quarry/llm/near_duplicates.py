@@ -213,12 +213,25 @@ def _shared_enough(rows: DataFrame) -> DataFrame:
     )
 
 
-def _in_components(prefixes: DataFrame, known: DataFrame | None) -> DataFrame:
-    """``prefixes`` with the ``component`` that each document is in so far."""
+def _open_lists(members: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Members of the shingles that still join several components.
+
+    Returns ``(shingle, x, component)`` with the shingle's most typical member
+    ``y``, the one with the fewest shingles of its own, and that one's
+    component ``other``.
+    """
     if known is None:
-        return prefixes.withColumn("component", F.col("x.id"))
-    return prefixes.join(known, F.col("x.id") == F.col("node"), "left").select(
-        "shingle", "x", F.coalesce("label", "x.id").alias("component")
+        placed = members.withColumn("component", F.col("x.id"))
+    else:
+        placed = members.join(known, F.col("x.id") == F.col("node"), "left").select(
+            "shingle", "x", F.coalesce("label", "x.id").alias("component")
+        )
+    dealt = placed.repartition("shingle")
+    lists = dealt.groupBy("shingle").agg(
+        F.min(F.struct("x", "component")).alias("typical"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    return dealt.join(lists.filter("low < high"), "shingle").select(
+        "shingle", "x", "component", F.col("typical.x").alias("y"), F.col("typical.component").alias("other")
     )
 
 
@@ -247,9 +260,8 @@ def near_duplicate_groups(
     still_open = spark.read.parquet(f"{folder}/open")
     sets = _profiles(slim.join(still_open, "id", "left_semi"), folder, words, percent)
 
-    own_share = (1 - F.col("n_shared") / F.col("n_shingles")).alias("own_share")
-    narrow = (own_share, "id", "n_shingles", "n_shared", "must_share")
-    shingle = F.explode("prefix").alias("shingle")
+    own_share = (1 - F.col("n_shared") / F.col("n_shingles")).cast("float").alias("own_share")
+    members = sets.select(F.explode("prefix").alias("shingle"), F.struct(own_share, "id", "n_shingles", "n_shared", "must_share").alias("x"))
 
     def store_similar(pairs: DataFrame, number: int) -> DataFrame:
         _similar(pairs, sets, percent).write.parquet(f"{folder}/links/round={number}")
@@ -257,19 +269,16 @@ def near_duplicate_groups(
 
     known = None
     for number in itertools.count():
-        members = _in_components(sets.select(shingle, F.struct(*narrow).alias("x")), known)
-        typical = members.groupBy("shingle").agg(F.min(F.struct("x", "component")).alias("t")).select(
-            "shingle", F.col("t.x").alias("y"), F.col("t.component").alias("other")
-        )
-        met = members.join(typical, "shingle").filter((F.col("component") != F.col("other")) & _sizes_fit("x", "y", percent))
+        met = _open_lists(members, known).filter((F.col("component") != F.col("other")) & _sizes_fit("x", "y", percent))
         nearest = _shared_enough(met).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
         if store_similar(nearest, number).isEmpty():
             break
         known = connected_components(spark.read.parquet(f"{folder}/links").select("a", "b"))
 
-    members = _in_components(sets.select(shingle, F.struct(*narrow, *BITMAP).alias("x")), known)
-    mixed = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    left = members.join(mixed.select("shingle"), "shingle", "left_semi")
+    bitmaps = sets.select(F.col("id").alias("of"), *BITMAP)
+    left = _open_lists(members, known).join(bitmaps, F.col("x.id") == F.col("of")).select(
+        "shingle", F.struct("x.*", *BITMAP).alias("x"), "component"
+    )
     right = left.select("shingle", F.col("x").alias("y"), F.col("component").alias("other"))
     between = left.join(right, "shingle").filter(
         (F.col("component") < F.col("other")) & _sizes_fit("x", "y", percent) & _bitmaps_fit("x", "y", percent)
