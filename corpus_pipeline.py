@@ -23,9 +23,14 @@ from quarry.session import job_dir
 MIN_QUALITY = 0.7
 
 
-def whole_row(docs: DataFrame) -> Column:
-    """All columns as one, so that none can clash with those that an operator adds."""
-    return F.struct(*docs.columns).alias("row")
+def other_columns(docs: DataFrame) -> Column:
+    """All columns but the text as one, so that none can clash with those that an operator adds."""
+    return F.struct(*(name for name in docs.columns if name != "text")).alias("row")
+
+
+def as_before(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``docs`` again."""
+    return rows.select(*("text" if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns))
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -34,7 +39,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     The key is made of file number and place in the file: unique even where ids repeat or are NULL.
     """
     place = docs.select(
-        whole_row(docs), "doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+        other_columns(docs), "doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
     )
     files = sorted(r[0] for r in place.select("file").distinct().collect())
     numbers = docs.sparkSession.createDataFrame(pa.table({"file": pa.array(files, pa.string()), "number": pa.array(range(len(files)), pa.int64())}))
@@ -44,8 +49,8 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that read like those labelled good."""
-    scored = score_quality(docs.select(whole_row(docs), "text", "doc_id"), spark.read.parquet(f"{root}/labels.parquet"))
-    return scored.filter(F.col("quality_score") >= MIN_QUALITY).select("row.*")
+    scored = score_quality(docs.select(other_columns(docs), "text", "doc_id"), spark.read.parquet(f"{root}/labels.parquet"))
+    return as_before(scored.filter(F.col("quality_score") >= MIN_QUALITY), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -58,7 +63,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component").agg(F.min_by("row_key", order).alias("row_key"))
     repeated = groups.join(first, "row_key", "left_anti")
-    return keyed.join(repeated, "row_key", "left_anti").select("row.*")
+    return as_before(keyed.join(repeated, "row_key", "left_anti"), docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -66,14 +71,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     keyed = with_row_key(docs)
     found = find_passages(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), "row_key")
     leaked = found.filter(F.size("spans") > 0).select(F.col("id").alias("row_key"))
-    return keyed.join(leaked, "row_key", "left_anti").select("row.*")
+    return as_before(keyed.join(leaked, "row_key", "left_anti"), docs)
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated as often as the language weights ask for; none is lost."""
-    slim = docs.select(whole_row(docs), "doc_id", "text")
+    slim = docs.select(other_columns(docs), "doc_id", "text")
     rated = mixing_rates(slim, docs.select("doc_id", "lang"), LANGUAGE_WEIGHTS, keep_all=True)
-    return repeat_by_rate(rated).select("row.*")
+    return as_before(repeat_by_rate(rated), docs)
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
