@@ -30,7 +30,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import split_rows
@@ -41,6 +41,7 @@ from quarry.session import job_dir
 BITMAP_WORDS = 16
 BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]
 COMPARE_COST = 4  # one exact comparison, in shingle look-ups
+BROADCAST_ROWS = 500_000  # ids or ids with digests, up to about 30 MB
 SALTS = 64  # parts of a large group of equal sets
 
 _SET = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("same_set", pa.binary()), ("sample", pa.list_(pa.int64()))])
@@ -102,10 +103,15 @@ def _links_between_copies(sets: DataFrame) -> DataFrame:
 def _with_spread(grams: DataFrame) -> DataFrame:
     """``grams`` whose shingle occurs in more than one row, with the number of rows as ``spread``.
 
-    A set holds a shingle once, so none fills a task.  Both sides read the one shuffle.
+    A set holds a shingle once, so none fills a task, and one shuffle is enough.
     """
-    dealt = grams.repartition("shingle")
-    return dealt.join(dealt.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).filter("spread > 1"), "shingle")
+    spread = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    return grams.withColumn("spread", spread).filter("spread > 1")
+
+
+def _if_small(keys: DataFrame) -> DataFrame:
+    """Stored ``keys``, sent to every task where they are few; more are joined by a shuffle."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def _may_have_partner(unique: DataFrame, percent: int) -> DataFrame:
@@ -255,10 +261,10 @@ def near_duplicate_groups(
     known_sets = summaries.filter("same_set IS NOT NULL")
     _links_between_copies(known_sets).write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    unique = known_sets.join(copies.select(F.col("b").alias("id"), "same_set"), ["id", "same_set"], "left_anti")
+    unique = known_sets.join(_if_small(copies.select(F.col("b").alias("id"), "same_set")), ["id", "same_set"], "left_anti")
     _may_have_partner(unique, percent).write.parquet(f"{folder}/open")
     still_open = spark.read.parquet(f"{folder}/open")
-    sets = _profiles(slim.join(still_open, "id", "left_semi"), folder, words, percent)
+    sets = _profiles(slim.join(_if_small(still_open), "id", "left_semi"), folder, words, percent)
 
     own_share = (1 - F.col("n_shared") / F.col("n_shingles")).cast("float").alias("own_share")
     members = sets.select(F.explode("prefix").alias("shingle"), F.struct(own_share, "id", "n_shingles", "n_shared", "must_share").alias("x"))
