@@ -1,12 +1,14 @@
 """Blocks of documents, and counts over the whole corpus looked up per block.
 
-Some jobs need, for every shingle or word pair of every document, how often
-it occurs in the whole corpus.  One shuffled row per occurrence would be many
-times the size of the texts.  Here documents are packed into blocks of a few
-megabytes; each block sends its distinct 64-bit keys once, with their counts
-inside the block, as packed arrays split by key range.  One task per key range
-adds the counts up and answers each block in the order it asked.  A key that
-occurs in a third of all documents is one entry per block, so no key is hot.
+A job may need, for every run of words of every document, how often it occurs
+in the whole corpus.  One shuffled row per occurrence would be many times the
+size of the texts.  Here documents are packed into blocks of some megabytes;
+each block sends its distinct 64-bit keys once, with their counts inside the
+block, as packed arrays split by key range.  One task per key range adds the
+counts up and answers each block in the order it asked.  A key that occurs in
+a third of all documents is one entry per block, so no key is hot.  A block
+sends a row only to ranges it has keys for: bytes grow with the corpus, and
+larger blocks and ranges mean fewer rows.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from quarry.llm.words import text_buffer
 
 TEXT_BYTES = 2 << 20
-KEYS_PER_RANGE = 1 << 19
+RANGE_BYTES = 8 << 20
 _ZSTD = pa.ipc.IpcWriteOptions(compression="zstd")
 
 # Distinct keys of a block in ascending order, and the count of each.
@@ -95,22 +97,12 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
-def _narrow(values: np.ndarray) -> bytes:
-    """Non-negative counts in the fewest bytes that hold them all; the first byte says how many."""
-    kind = np.min_scalar_type(int(values.max(initial=0)))
-    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
-
-
-def _widen(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
-
-
 def count_over_corpus(
     blocks: DataFrame,
     keys: Callable[[pa.RecordBatch], KeyCounts],
     path: str,
     tally: Callable[[np.ndarray, np.ndarray], list[int]] | None = None,
-    keys_per_range: int = KEYS_PER_RANGE,
+    range_bytes: int = RANGE_BYTES,
 ) -> tuple[DataFrame, list[int]]:
     """``blocks`` with ``totals``: corpus-wide counts of the keys each block holds.
 
@@ -119,9 +111,10 @@ def count_over_corpus(
     with ``corpus_totals``; it lines up with those keys.  ``tally`` reduces
     distinct keys and their totals to a few numbers, which are summed over
     the corpus and returned beside the blocks.  Answers are stored at ``path``.
+    A key range covers the keys of about ``range_bytes`` of text.
     """
     size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    ranges = int(size // (6 * keys_per_range)) + 1
+    ranges = int(size // range_bytes) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +145,7 @@ def count_over_corpus(
             {
                 "block": asked["block"],
                 "key_range": asked["key_range"],
-                "found": pa.array([_narrow(x) for x in found], pa.binary()),
+                "found": pa.array([_planes(x) for x in found], pa.binary()),
                 "tally": pa.array(tallies, pa.list_(pa.int64())),
             }
         )
@@ -175,5 +168,5 @@ def count_over_corpus(
 
 def corpus_totals(row: dict) -> np.ndarray:
     """The corpus-wide counts of a block's keys, in the order of the keys."""
-    found = [_widen(x["found"]) for x in row["totals"] or ()]
+    found = [_from_planes(x["found"], np.int64) for x in row["totals"] or ()]
     return np.concatenate(found) if found else np.zeros(0, np.int64)

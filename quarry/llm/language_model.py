@@ -1,18 +1,22 @@
-"""Log-probabilities of texts under a word bigram model of the corpus itself.
-
-The model is a weighted backoff automaton.  Each word seen in training is a
-state; the root knows every word with its smoothed frequency.  A state has an
-arc for each word seen after it, weighted with the smoothed probability of the
-pair, and one failure arc to the root, weighted with the share of probability
-kept for words not seen there.  With ``c`` the training counts and ``m`` the
-smoothing mass the weights are
-
-    arc      (c(v w) + m p(w)) / (c(v) + m)
-    failure  m / (c(v) + m), followed by the root's p(w) = (c(w) + 1/2) / (N + (V + 1) / 2)
-
-so every state's probabilities sum to one.  The automaton covers all training
-texts and grows with them: no task holds it whole.  Each block of documents
-gets the counts of the states and arcs its own texts can reach.
+"""Log-probabilities of texts under a word trigram model of the corpus itself.
+
+The model is a weighted backoff automaton.  Its states are the contexts seen in
+training: the root, every word, and every pair of neighbours; each text begins
+in a start state.  A state has an arc for each word seen after its context,
+which leads to the state of the last two words, and one failure arc to the
+context without its first word.  With ``c`` the training counts, ``m`` the
+smoothing mass and ``p'`` the probability in the state that failure leads to,
+the weights are
+
+    arc      (c(context, w) + m p'(w)) / (c(context) + m)
+    failure  m / (c(context) + m)
+    root     (c(w) + 1/2) / (N + (V + 1) / 2)
+
+so every state's probabilities sum to one.  A text is read once from left to
+right: where the state has no arc for the next word, failure arcs are followed
+until one has, and the weights on the way add up.  The automaton covers all
+training texts and grows with them: no task holds it whole.  Each block of
+documents gets the counts of the states and arcs its own texts can reach.
 """
 
 from __future__ import annotations
@@ -30,20 +34,32 @@ from quarry.llm.words import hash_words, mix
 from quarry.session import job_dir
 
 SMOOTHING_MASS = 20.0
+BLOCK_BYTES = 8 << 20
+TOKENS_AT_ONCE = 1 << 18
+# States; those from FIRST_KEY on are the keys of a block.  UNUSED is never entered.
+ROOT, BEGIN, UNUSED, FIRST_KEY = range(4)
 END, START = np.uint64(0x51ED270B0A1E39C2), np.uint64(0x2545F4914F6CDD1D)
 ONE = np.uint64(1)
 
 
 class Tokens(NamedTuple):
-    """All tokens of a block; text ``i`` holds ``first[i]:first[i + 1]`` and ends with END."""
+    """All tokens of a block; text ``i`` holds ``first[i]:first[i + 1]`` and ends with END.
+
+    ``pairs`` and ``triples`` are the runs of two and three tokens that end at each one.
+    """
 
     words: np.ndarray
     pairs: np.ndarray
+    triples: np.ndarray
     first: np.ndarray
 
 
+def _followed_by(context: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + words) | ONE
+
+
 def tokens(column: pa.Array) -> Tokens:
-    """Words have even hashes, pairs of neighbours odd ones."""
+    """Words have even hashes, longer runs odd ones; START stands before each text."""
     hashes, first = hash_words(column)
     rows = np.arange(len(first))
     words = np.full(len(hashes) + len(first) - 1, END)
@@ -51,31 +67,102 @@ def tokens(column: pa.Array) -> Tokens:
     is_word[first[1:] + rows[:-1]] = False
     words[is_word] = hashes
     words &= ~ONE
+    first = first + rows
     before = np.roll(words, 1)
-    before[(first + rows)[:-1]] = START
-    return Tokens(words, mix(before * np.uint64(0x9E3779B97F4A7C15) + words) | ONE, first + rows)
+    before[first[:-1]] = START
+    pairs = _followed_by(before, words)
+    triples = _followed_by(np.roll(pairs, 1), words)
+    triples[first[:-1]] = pairs[first[:-1]]  # a text's first token ends no run of three
+    return Tokens(words, pairs, triples, first)
 
 
 def _occurrences(batch: pa.RecordBatch) -> tuple[Tokens, np.ndarray, np.ndarray]:
-    """Tokens, the key of each word and pair, and whether it counts for training."""
+    """Tokens, the key of each word, pair and triple, and whether it counts for training."""
     found = tokens(batch.column("text"))
     learn = np.asarray(batch.column("learn").to_pylist(), bool)
     learn = np.repeat(learn, np.diff(found.first)).astype(np.int64)
-    return found, np.concatenate([found.words, found.pairs]), np.concatenate([learn, learn])
+    of_three = learn.copy()
+    of_three[found.first[:-1]] = 0
+    return found, np.concatenate([found.words, found.pairs, found.triples]), np.concatenate([learn, learn, of_three])
 
 
-def _traverse(found: Tokens, word_count: np.ndarray, pair_count: np.ndarray, n_texts: int, root: np.ndarray, mass: float):
-    """Log10 weight of the arcs taken at each token, reading left to right.
+class Automaton:
+    """The states and arcs that some neighbouring tokens of a block can reach.
+
+    Arrays have one entry per token.  ``word`` and ``pair`` are the states it
+    can lead to, ``context`` those of the one and the two tokens before it.
+    ``n_word``, ``n_run`` and ``n_context`` count the token, the runs of two
+    and three it ends, and the contexts; ``root`` is its smoothed frequency.
+    """
 
-    The state before a token is the word read last: an unseen word has no
-    state of its own and leaves the automaton in the root.  As the state
-    follows from that one word, all positions are stepped at once.
+    def __init__(self, word, pair, context, n_word, n_run, n_context, root, mass, n_states):
+        self.n_states = n_states
+        self.arcs: dict[int, tuple[float, int]] = {}
+        self.failures: dict[int, tuple[float, int]] = {}
+        self._add_arcs(ROOT, word, np.where(n_word > 0, word, ROOT), root)
+        below, lower = root, np.full(len(word), ROOT)
+        for state, n_longer, n_state in zip(context, n_run, n_context):
+            below = (n_longer + mass * below) / (n_state + mass)
+            seen = n_longer > 0
+            self._add_arcs(state[seen], word[seen], pair[seen], below[seen])
+            self.failures.update(zip(state.tolist(), zip(np.log10(mass / (n_state + mass)).tolist(), lower.tolist())))
+            lower = state
+
+    def _add_arcs(self, state, word, target, weight) -> None:
+        self.arcs.update(zip((state * self.n_states + word).tolist(), zip(np.log10(weight).tolist(), target.tolist())))
+
+    def read(self, words: list[int], state: int) -> tuple[float, int]:
+        """Summed log10 weights of the arcs taken from ``state``, and the state reached."""
+        arcs, failures, n_states = self.arcs, self.failures, self.n_states
+        total = 0.0
+        for word in words:
+            arc = arcs.get(state * n_states + word)
+            while arc is None:
+                weight, state = failures[state]
+                total += weight
+                arc = arcs.get(state * n_states + word)
+            weight, state = arc
+            total += weight
+        return total, state
+
+
+def _before(values: np.ndarray, first: np.ndarray, at_start: int) -> np.ndarray:
+    """Each token's predecessor's value; ``at_start`` for the first token of a text."""
+    out = np.roll(values, 1)
+    out[first[:-1]] = at_start
+    return out
+
+
+def _read_texts(first: np.ndarray, place: np.ndarray, totals: np.ndarray, n_texts: int, root: np.ndarray, mass: float) -> np.ndarray:
+    """Log10 probability of each text of a block, read from left to right.
+
+    The automaton is laid out for some tokens at a time; the state is carried
+    on, also within a text longer than that.
     """
-    state_count = np.roll(word_count, 1)
-    state_count[found.first[:-1]] = n_texts
-    arc = np.log10((pair_count + mass * root) / (state_count + mass))
-    failure = np.log10(mass / (state_count + mass))
-    return np.where(pair_count > 0, arc, failure + np.log10(root))
+    word, pair, _ = np.split(place + FIRST_KEY, 3)
+    n_word, n_pair, n_triple = np.split(totals[place], 3)
+    n_triple[first[:-1]] = 0
+    # Before a text's second token stand START and one word; before its first only START.
+    one, two = _before(word, first, BEGIN), _before(pair, first, UNUSED)
+    n_one, n_two = _before(n_word, first, n_texts), _before(n_pair, first, 0)
+    scores = np.zeros(len(first) - 1)
+    state = BEGIN
+    for at in range(0, len(word), TOKENS_AT_ONCE):
+        upto = min(at + TOKENS_AT_ONCE, len(word))
+        part = slice(at, upto)
+        automaton = Automaton(
+            word[part], pair[part], (one[part], two[part]), n_word[part], (n_pair[part], n_triple[part]),
+            (n_one[part], n_two[part]), root[part], mass, len(totals) + FIRST_KEY,
+        )
+        words = word[part].tolist()
+        text = int(np.searchsorted(first, at, "right")) - 1
+        begin = at
+        while begin < upto:
+            end = min(int(first[text + 1]), upto)
+            weight, state = automaton.read(words[begin - at : end - at], BEGIN if begin == first[text] else state)
+            scores[text] += weight
+            begin, text = end, text + 1
+    return scores
 
 
 def score_texts(docs: DataFrame, mass: float = SMOOTHING_MASS) -> DataFrame:
@@ -101,7 +188,7 @@ def score_texts(docs: DataFrame, mass: float = SMOOTHING_MASS) -> DataFrame:
         ends = totals[keys == END & ~ONE]
         return [int(words.sum()), int((words > 0).sum()), int(ends.sum())]
 
-    blocks = write_blocks(slim, f"{folder}/blocks")
+    blocks = write_blocks(slim, f"{folder}/blocks", BLOCK_BYTES)
     counted, sums = count_over_corpus(blocks, keys, f"{folder}/counts", vocabulary)
     n_train, n_distinct, n_texts = sums or [0, 0, 0]
 
@@ -111,10 +198,9 @@ def score_texts(docs: DataFrame, mass: float = SMOOTHING_MASS) -> DataFrame:
                 row = packed.slice(i, 1).to_pylist()[0]
                 batch = unpack(row["rows"])
                 found, own, learn = _occurrences(batch)
-                totals = corpus_totals(row)[add_up(own, learn)[1]]
-                word_count, pair_count = np.split(totals, 2)
+                place, totals = add_up(own, learn)[1], corpus_totals(row)
+                word_count = totals[place[: len(found.words)]]
                 root = (word_count + 0.5) / (n_train + 0.5 * (n_distinct + 1))
-                steps = _traverse(found, word_count, pair_count, n_texts, root, mass)
                 starts = found.first[:-1]
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -123,7 +209,7 @@ def score_texts(docs: DataFrame, mass: float = SMOOTHING_MASS) -> DataFrame:
                         "n_known": np.add.reduceat((word_count > 0).astype(np.int64), starts),
                         "train_tokens": np.full(len(starts), n_train, np.int64),
                         "unigram_score": np.add.reduceat(np.log10(root), starts),
-                        "score": np.add.reduceat(steps, starts),
+                        "score": _read_texts(found.first, place, totals, n_texts, root, mass),
                     }
                 )
 

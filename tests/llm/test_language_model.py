@@ -7,8 +7,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from quarry.llm import language_model
+from quarry.llm.blocks import add_up
 from quarry.llm.language_model import SMOOTHING_MASS, score_texts
 
 
@@ -17,25 +20,35 @@ def _tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower), None]
 
 
-def _brute(rows):
-    words, pairs, n_texts = Counter(), Counter(), 0
+def _model(rows):
+    """Word counts, and trigram probabilities smoothed with those of the shorter context."""
+    runs, contexts, n_words = Counter(), Counter(), Counter()
     for _, text, learn in rows:
         if learn:
-            own = _tokens(text)
-            words.update(own)
-            pairs.update(zip(["<start>", *own], own))
-            n_texts += 1
-    total, distinct, m = sum(words.values()), len(words), SMOOTHING_MASS
-    words["<start>"] = n_texts
+            own = ["<start>", *_tokens(text)]
+            n_words.update(own[1:])
+            for i in range(1, len(own)):
+                for j in range(max(i - 2, 0), i):
+                    runs[tuple(own[j : i + 1])] += 1
+                    contexts[tuple(own[j:i])] += 1
+    total, distinct, m = sum(n_words.values()), len(n_words), SMOOTHING_MASS
+
+    def probability(context, word):
+        if not context:
+            return (n_words[word] + 0.5) / (total + 0.5 * (distinct + 1))
+        return (runs[(*context, word)] + m * probability(context[1:], word)) / (contexts[context] + m)
+
+    return n_words, probability
+
+
+def _brute(rows):
+    n_words, probability = _model(rows)
     out = {}
     for i, text, _ in rows:
-        own = _tokens(text)
-        root = {w: (words[w] + 0.5) / (total + 0.5 * (distinct + 1)) for w in own}
-        score = sum(
-            math.log10((pairs[v, w] + m * root[w]) / (words[v] + m)) for v, w in zip(["<start>", *own], own)
-        )
-        base = sum(math.log10(root[w]) for w in own)
-        out[i] = (len(own), sum(words[w] > 0 for w in own), total, base, score)
+        own = ["<start>", *_tokens(text)]
+        score = sum(math.log10(probability(tuple(own[max(k - 2, 0) : k]), own[k])) for k in range(1, len(own)))
+        base = sum(math.log10(probability((), w)) for w in own[1:])
+        out[i] = (len(own) - 1, sum(n_words[w] > 0 for w in own[1:]), sum(n_words.values()), base, score)
     return out
 
 
@@ -55,19 +68,27 @@ def test_scores_match_plain_counts(spark, learn_every):
         assert tuple(r)[4:] == pytest.approx(want[r.id][3:], rel=1e-9)
 
 
-def test_probabilities_after_a_word_sum_to_one(spark):
-    rows = [(0, "a b a c a b", True), (1, "b b", True), *((i, f"a {w}", False) for i, w in enumerate("abcz", 2)), (9, "a", False)]
+def test_probabilities_after_two_words_sum_to_one(spark):
+    known = [(0, "a b a c a b", True), (1, "a b b", True)]
+    asked = [*"abcz", None]
+    rows = known + [(i, " ".join(["a", "b", *([w] if w else [])]), False) for i, w in enumerate(asked, 2)]
     score = {r.id: r.score for r in score_texts(spark.createDataFrame(rows, "id long, text string, learn boolean")).collect()}
-    words = Counter("a b a c a b b b".split()) + Counter({None: 2})
-    total = sum(words.values()) + 0.5 * (len(words) + 1)
-    # Every text here starts with "a"; take that and the end token's own weight off.
-    m = SMOOTHING_MASS
-    start = math.log10((1 + m * 3.5 / total) / (2 + m))
-    pairs = Counter(zip("abacab", "bacab")) + Counter({("b", "b"): 1, ("b", None): 2, ("c", "a"): 0})
-    end = {w: math.log10((pairs[w, None] + m * 2.5 / total) / (words[w] + m)) for w in "abcz"}
-    mass = sum(10 ** (score[i] - start - end[w]) for i, w in enumerate("abcz", 2)) + 10 ** (score[9] - start)
+    _, probability = _model(known)
+    start = probability(("<start>",), "a") * probability(("<start>", "a"), "b")
+    mass = sum(10 ** score[i] / start / (probability(("b", w), None) if w else 1) for i, w in enumerate(asked, 2))
     assert mass == pytest.approx(1.0)
 
 
+def test_state_is_carried_between_parts_of_a_long_text(spark, monkeypatch):
+    rows = [(0, "a b c a b d " * 5, True), (1, "a b c", True), (2, "b c a x b d", False)]
+    monkeypatch.setattr(language_model, "TOKENS_AT_ONCE", 4)
+    found, own, learn = language_model._occurrences(pa.RecordBatch.from_pylist([dict(zip(("id", "text", "learn"), r)) for r in rows]))
+    (_, totals), place = add_up(own, learn)
+    n_words, _ = _model(rows)
+    root = (totals[place[: len(found.words)]] + 0.5) / (sum(n_words.values()) + 0.5 * (len(n_words) + 1))
+    scores = language_model._read_texts(found.first, place, totals, 2, root, SMOOTHING_MASS)
+    assert list(scores) == pytest.approx([want[4] for want in _brute(rows).values()])
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "id long, text string, learn boolean")).count() == 0
