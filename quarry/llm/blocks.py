@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +75,11 @@ def write_blocks(docs: DataFrame, path: str, text_bytes: int = TEXT_BYTES) -> Da
     return docs.sparkSession.read.parquet(path)
 
 
+def stored_bytes(blocks: DataFrame) -> int:
+    """Bytes of text in all blocks."""
+    return blocks.agg(F.sum("n_bytes")).first()[0] or 0
+
+
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[KeyCounts, np.ndarray]:
     """Distinct keys with summed counts, and each input key's place among them."""
     order = np.argsort(keys)
@@ -88,13 +94,13 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[KeyCounts, np.ndarray]
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Bytes grouped by significance, so the shuffle's compression drops the zero ones."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Compressed bytes, grouped by significance: those that are mostly zero take hardly any space."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _from_planes(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
 def count_over_corpus(
@@ -113,8 +119,7 @@ def count_over_corpus(
     the corpus and returned beside the blocks.  Answers are stored at ``path``.
     A key range covers the keys of about ``range_bytes`` of text.
     """
-    size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    ranges = int(size // range_bytes) + 1
+    ranges = stored_bytes(blocks) // range_bytes + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,13 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.blocks import add_up, corpus_totals, count_over_corpus, unpack, write_blocks
+from quarry.llm.blocks import add_up, corpus_totals, count_over_corpus, stored_bytes, unpack, write_blocks
 from quarry.llm.words import hash_words, mix
 from quarry.session import job_dir
 
 SMOOTHING_MASS = 20.0
-BLOCK_BYTES = 8 << 20
-TOKENS_AT_ONCE = 1 << 18
+BLOCK_BYTES = 4 << 20
+TOKENS_AT_ONCE = 1 << 16
 # States; those from FIRST_KEY on are the keys of a block.  UNUSED is never entered.
 ROOT, BEGIN, UNUSED, FIRST_KEY = range(4)
 END, START = np.uint64(0x51ED270B0A1E39C2), np.uint64(0x2545F4914F6CDD1D)
@@ -55,11 +55,11 @@ class Tokens(NamedTuple):
 
 
 def _followed_by(context: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(context * np.uint64(0x9E3779B97F4A7C15) + words) | ONE
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
 def tokens(column: pa.Array) -> Tokens:
-    """Words have even hashes, longer runs odd ones; START stands before each text."""
+    """Words have even hashes; START stands before each text."""
     hashes, first = hash_words(column)
     rows = np.arange(len(first))
     words = np.full(len(hashes) + len(first) - 1, END)
@@ -76,14 +76,25 @@ def tokens(column: pa.Array) -> Tokens:
     return Tokens(words, pairs, triples, first)
 
 
-def _occurrences(batch: pa.RecordBatch) -> tuple[Tokens, np.ndarray, np.ndarray]:
+def run_mask(n_bytes: int) -> np.uint64:
+    """The leading bits that tell apart all runs in ``n_bytes`` of text.
+
+    With 20 bits more than the corpus needs to number its bytes, an unseen run
+    is taken for a seen one in less than one of a million cases; fewer bits
+    take less space in the exchange.  Words always keep all of theirs.
+    """
+    return np.uint64((1 << 64) - (1 << max(64 - 20 - n_bytes.bit_length(), 1)))
+
+
+def _occurrences(batch: pa.RecordBatch, mask: np.uint64) -> tuple[Tokens, np.ndarray, np.ndarray]:
     """Tokens, the key of each word, pair and triple, and whether it counts for training."""
     found = tokens(batch.column("text"))
     learn = np.asarray(batch.column("learn").to_pylist(), bool)
     learn = np.repeat(learn, np.diff(found.first)).astype(np.int64)
     of_three = learn.copy()
     of_three[found.first[:-1]] = 0
-    return found, np.concatenate([found.words, found.pairs, found.triples]), np.concatenate([learn, learn, of_three])
+    runs = np.concatenate([found.pairs, found.triples]) & mask | ONE
+    return found, np.concatenate([found.words, runs]), np.concatenate([learn, learn, of_three])
 
 
 class Automaton:
@@ -180,7 +191,7 @@ def score_texts(docs: DataFrame, mass: float = SMOOTHING_MASS) -> DataFrame:
     slim = docs.select("id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
 
     def keys(batch: pa.RecordBatch):
-        _, own, learn = _occurrences(batch)
+        _, own, learn = _occurrences(batch, mask)
         return add_up(own, learn)[0]
 
     def vocabulary(keys: np.ndarray, totals: np.ndarray) -> list[int]:
@@ -189,6 +200,7 @@ def score_texts(docs: DataFrame, mass: float = SMOOTHING_MASS) -> DataFrame:
         return [int(words.sum()), int((words > 0).sum()), int(ends.sum())]
 
     blocks = write_blocks(slim, f"{folder}/blocks", BLOCK_BYTES)
+    mask = run_mask(stored_bytes(blocks))
     counted, sums = count_over_corpus(blocks, keys, f"{folder}/counts", vocabulary)
     n_train, n_distinct, n_texts = sums or [0, 0, 0]
 
@@ -197,7 +209,7 @@ def score_texts(docs: DataFrame, mass: float = SMOOTHING_MASS) -> DataFrame:
             for i in range(len(packed)):
                 row = packed.slice(i, 1).to_pylist()[0]
                 batch = unpack(row["rows"])
-                found, own, learn = _occurrences(batch)
+                found, own, learn = _occurrences(batch, mask)
                 place, totals = add_up(own, learn)[1], corpus_totals(row)
                 word_count = totals[place[: len(found.words)]]
                 root = (word_count + 0.5) / (n_train + 0.5 * (n_distinct + 1))

@@ -82,7 +82,8 @@ def test_probabilities_after_two_words_sum_to_one(spark):
 def test_state_is_carried_between_parts_of_a_long_text(spark, monkeypatch):
     rows = [(0, "a b c a b d " * 5, True), (1, "a b c", True), (2, "b c a x b d", False)]
     monkeypatch.setattr(language_model, "TOKENS_AT_ONCE", 4)
-    found, own, learn = language_model._occurrences(pa.RecordBatch.from_pylist([dict(zip(("id", "text", "learn"), r)) for r in rows]))
+    batch = pa.RecordBatch.from_pylist([dict(zip(("id", "text", "learn"), r)) for r in rows])
+    found, own, learn = language_model._occurrences(batch, language_model.run_mask(100))
     (_, totals), place = add_up(own, learn)
     n_words, _ = _model(rows)
     root = (totals[place[: len(found.words)]] + 0.5) / (sum(n_words.values()) + 0.5 * (len(n_words) + 1))
