@@ -107,33 +107,45 @@ class Automaton:
     """
 
     def __init__(self, word, pair, context, n_word, n_run, n_context, root, mass, n_states):
+        # Numbers in flat lists, not tuples: the garbage collector has nothing to follow.
         self.n_states = n_states
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.failures: dict[int, tuple[float, int]] = {}
-        self._add_arcs(ROOT, word, np.where(n_word > 0, word, ROOT), root)
-        below, lower = root, np.full(len(word), ROOT)
-        for state, n_longer, n_state in zip(context, n_run, n_context):
-            below = (n_longer + mass * below) / (n_state + mass)
-            seen = n_longer > 0
-            self._add_arcs(state[seen], word[seen], pair[seen], below[seen])
-            self.failures.update(zip(state.tolist(), zip(np.log10(mass / (n_state + mass)).tolist(), lower.tolist())))
-            lower = state
-
-    def _add_arcs(self, state, word, target, weight) -> None:
-        self.arcs.update(zip((state * self.n_states + word).tolist(), zip(np.log10(weight).tolist(), target.tolist())))
+        self.arcs: dict[int, int] = {}
+        self.failures: dict[int, int] = {}
+        self.weights: list[float] = []
+        self.targets: list[int] = []
+        chances = [root]
+        for n_longer, n_state in zip(n_run, n_context):
+            chances.append((n_longer + mass * chances[-1]) / (n_state + mass))
+        # A token needs the arc of its longest known run, and the failure arcs down to it.
+        left = np.arange(len(word))
+        for k in reversed(range(len(context))):
+            state, seen = context[k][left], n_run[k][left] > 0
+            at = left[seen]
+            self._add(self.arcs, state[seen] * n_states + word[at], chances[k + 1][at], pair[at])
+            left = left[~seen]
+            lower = context[k - 1][left] if k else np.full(len(left), ROOT)
+            self._add(self.failures, state[~seen], mass / (n_context[k][left] + mass), lower)
+        self._add(self.arcs, ROOT * n_states + word[left], root[left], np.where(n_word > 0, word, ROOT)[left])
+
+    def _add(self, to: dict[int, int], key: np.ndarray, weight: np.ndarray, target: np.ndarray) -> None:
+        to.update(zip(key.tolist(), range(len(self.weights), len(self.weights) + len(key))))
+        self.weights += np.log10(weight).tolist()
+        self.targets += target.tolist()
 
     def read(self, words: list[int], state: int) -> tuple[float, int]:
         """Summed log10 weights of the arcs taken from ``state``, and the state reached."""
-        arcs, failures, n_states = self.arcs, self.failures, self.n_states
+        arc_from, failures, n_states = self.arcs.get, self.failures, self.n_states
+        weights, targets = self.weights, self.targets
         total = 0.0
         for word in words:
-            arc = arcs.get(state * n_states + word)
+            arc = arc_from(state * n_states + word)
             while arc is None:
-                weight, state = failures[state]
-                total += weight
-                arc = arcs.get(state * n_states + word)
-            weight, state = arc
-            total += weight
+                failure = failures[state]
+                total += weights[failure]
+                state = targets[failure]
+                arc = arc_from(state * n_states + word)
+            total += weights[arc]
+            state = targets[arc]
         return total, state
 
 
