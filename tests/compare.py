@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "shop_orders", "order_items", "order_payments", "order_reviews", "customers", "sellers",
-    "products", "geo", "movies", "actors", "directors", "movie_roles",
+    "products", "geo", "order_handovers", "review_products", "movies", "actors", "directors", "movie_roles",
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import data_root, duck, rows_of, same_rows
-from quarry.plans import commerce, film, load, merge, suggestions
+from quarry.plans import commerce, erasure, film, load, merge, order_table, suggestions
 from quarry.streaming import jobs as streams
 from quarry.plans.oracles import oracle_queries
 
@@ -13,7 +13,7 @@ ORACLES = oracle_queries()
 
 FUNCTIONS = {
     name: getattr(mod, name)
-    for mod in (commerce, film, load, merge, suggestions, streams)
+    for mod in (commerce, erasure, film, load, merge, order_table, suggestions, streams)
     for name in ORACLES
     if hasattr(mod, name)
 }
