@@ -58,5 +58,7 @@ def inactive_buyer_erasure(spark: SparkSession, root: str, out: str | None = Non
     for name in ("customers", *ORDER_TABLES):
         n_read, n_kept = read(name).count(), written(name).count()
         counts.append((name, n_read, n_read - n_kept, n_kept))
+    for name in ("erased_buyers", "erased_orders"):  # the ids themselves must go too
+        save(spark.createDataFrame([], written(name).schema), name)
     save(spark.createDataFrame(counts, REPORT), "erasure_report")
     return written("erasure_report")

@@ -22,6 +22,7 @@ def test_erasing_again_removes_nothing(spark, sf001):
     first = inactive_buyer_erasure(spark, sf001, once).collect()
     assert {r.table_name for r in first} == {"customers", *ORDER_TABLES}
     assert all(r.rows_removed > 0 for r in first)
+    assert spark.read.parquet(f"{once}/erased_buyers.parquet").count() == 0
     again = inactive_buyer_erasure(spark, once, twice).collect()
     assert {r.table_name: r.rows_kept for r in first} == {r.table_name: r.rows_read for r in again}
     assert all(r.rows_removed == 0 for r in again)
