@@ -36,7 +36,7 @@ from quarry.session import job_dir
 SMOOTHING_MASS = 20.0
 BLOCK_BYTES = 4 << 20
 TOKENS_AT_ONCE = 1 << 16
-# States; those from FIRST_KEY on are the keys of a block.  UNUSED is never entered.
+# States; from FIRST_KEY on come the keys of a block, then its pairs.  UNUSED is never entered.
 ROOT, BEGIN, UNUSED, FIRST_KEY = range(4)
 END, START = np.uint64(0x51ED270B0A1E39C2), np.uint64(0x2545F4914F6CDD1D)
 ONE = np.uint64(1)
@@ -156,18 +156,28 @@ def _before(values: np.ndarray, first: np.ndarray, at_start: int) -> np.ndarray:
     return out
 
 
-def _read_texts(first: np.ndarray, place: np.ndarray, totals: np.ndarray, n_texts: int, root: np.ndarray, mass: float) -> np.ndarray:
+def _read_texts(
+    first: np.ndarray, pairs: np.ndarray, place: np.ndarray, totals: np.ndarray, n_texts: int, root: np.ndarray, mass: float
+) -> np.ndarray:
     """Log10 probability of each text of a block, read from left to right.
 
     The automaton is laid out for some tokens at a time; the state is carried
-    on, also within a text longer than that.
+    on, also within a text longer than that.  States of two words are told apart
+    by the whole hashes in ``pairs``, as two of them may share a shortened key.
     """
-    word, pair, _ = np.split(place + FIRST_KEY, 3)
+    word = np.split(place, 3)[0] + FIRST_KEY
+    n_states = FIRST_KEY + len(totals) + len(pairs)
+    pair = np.unique(pairs, return_inverse=True)[1] + FIRST_KEY + len(totals)
     n_word, n_pair, n_triple = np.split(totals[place], 3)
     n_triple[first[:-1]] = 0
     # Before a text's second token stand START and one word; before its first only START.
     one, two = _before(word, first, BEGIN), _before(pair, first, UNUSED)
-    n_one, n_two = _before(n_word, first, n_texts), _before(n_pair, first, 0)
+    n_one = _before(n_word, first, n_texts)
+    # Shortened keys can take an unseen run for a seen one.  Its shorter runs were
+    # seen too, or reading would never come to the state that its arc leaves from.
+    n_pair[(n_word == 0) | (n_one == 0)] = 0
+    n_two = _before(n_pair, first, 0)
+    n_triple[(n_pair == 0) | (n_two == 0)] = 0
     scores = np.zeros(len(first) - 1)
     state = BEGIN
     for at in range(0, len(word), TOKENS_AT_ONCE):
@@ -175,7 +185,7 @@ def _read_texts(first: np.ndarray, place: np.ndarray, totals: np.ndarray, n_text
         part = slice(at, upto)
         automaton = Automaton(
             word[part], pair[part], (one[part], two[part]), n_word[part], (n_pair[part], n_triple[part]),
-            (n_one[part], n_two[part]), root[part], mass, len(totals) + FIRST_KEY,
+            (n_one[part], n_two[part]), root[part], mass, n_states,
         )
         words = word[part].tolist()
         text = int(np.searchsorted(first, at, "right")) - 1
@@ -233,7 +243,7 @@ def score_texts(docs: DataFrame, mass: float = SMOOTHING_MASS) -> DataFrame:
                         "n_known": np.add.reduceat((word_count > 0).astype(np.int64), starts),
                         "train_tokens": np.full(len(starts), n_train, np.int64),
                         "unigram_score": np.add.reduceat(np.log10(root), starts),
-                        "score": _read_texts(found.first, place, totals, n_texts, root, mass),
+                        "score": _read_texts(found.first, found.pairs, place, totals, n_texts, root, mass),
                     }
                 )
 

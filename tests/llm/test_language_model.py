@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -87,9 +88,30 @@ def test_state_is_carried_between_parts_of_a_long_text(spark, monkeypatch):
     (_, totals), place = add_up(own, learn)
     n_words, _ = _model(rows)
     root = (totals[place[: len(found.words)]] + 0.5) / (sum(n_words.values()) + 0.5 * (len(n_words) + 1))
-    scores = language_model._read_texts(found.first, place, totals, 2, root, SMOOTHING_MASS)
+    scores = language_model._read_texts(found.first, found.pairs, place, totals, 2, root, SMOOTHING_MASS)
     assert list(scores) == pytest.approx([want[4] for want in _brute(rows).values()])
 
 
+@pytest.mark.parametrize("bits", [0, 3, 6, 9])
+def test_texts_are_read_when_runs_share_a_key(bits):
+    rng = random.Random(bits)
+    rows = [(i, " ".join(rng.choices("abcdefghijklmnop", k=rng.randint(0, 40))), i % 3 == 0) for i in range(60)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("id", "text", "learn"), r)) for r in rows])
+    found, own, learn = language_model._occurrences(batch, np.uint64((1 << 64) - (1 << (64 - bits)) if bits else 0))
+    (_, totals), place = add_up(own, learn)
+    root = (totals[place[: len(found.words)]] + 0.5) / (learn.sum() + 0.5)
+    scores = language_model._read_texts(found.first, found.pairs, place, totals, 20, root, SMOOTHING_MASS)
+    n_word, n_pair, n_triple = (x.tolist() for x in np.split(totals[place], 3))
+    for text, (begin, end) in enumerate(zip(found.first[:-1], found.first[1:])):
+        want, before, seen_before = 0.0, 20, 0
+        for i in range(begin, end):
+            seen = n_pair[i] if n_word[i] and before else 0
+            chance = (seen + SMOOTHING_MASS * root[i]) / (before + SMOOTHING_MASS)
+            three = n_triple[i] if i > begin and seen and seen_before else 0
+            want += math.log10((three + SMOOTHING_MASS * chance) / (seen_before + SMOOTHING_MASS))
+            before, seen_before = n_word[i], seen
+        assert scores[text] == pytest.approx(want)
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "id long, text string, learn boolean")).count() == 0
