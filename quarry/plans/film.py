@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import safe_share
 from quarry.functions.text import fold
 from quarry.functions.time import century_decade_label, decade
-from quarry.operators.relational import folded_counts, rank_within, top_k
+from quarry.operators.relational import folded_counts, join_spread, rank_within, top_k
 from quarry.sources.tables import Tables
 
 CREDIT = ("actor_id", "movie_id", "role")
+FEW_DIRECTORS = 10
 
 
 def credits(t: Tables) -> DataFrame:
@@ -568,19 +569,33 @@ def director_actor_pairs(spark: SparkSession, root: str, k: int = 100) -> DataFr
 
     A pair shares a movie when the director is in its ``director_ids`` and
     the actor has a credit in it; actor ids missing from ``actors`` count.
-    Each distinct credit meets its movie's director list, which is short
-    even for the largest cast, so the pairs grow with the credits.
+    A large cast with many directors makes very many pairs, nearly all of them
+    for that one movie.  The movies with few directors are therefore counted
+    first: the ``k``-th best pair there shares ``least`` movies, so directors and
+    actors with fewer movies than that cannot be in the result.
     """
     t = Tables(spark, root)
+    casts = t.clean("movie_roles", "movie_id", "actor_id")
     directors = t.raw("movies").select(
         F.col("id").alias("movie_id"), distinct_ids("director_ids").alias("directors")
     ).filter(F.size("directors") > 0)
-    pairs = t.clean("movie_roles", "movie_id", "actor_id").join(directors, "movie_id").select(
-        F.explode("directors").alias("director_id"), "actor_id"
-    )
-    return (
-        pairs.groupBy("director_id", "actor_id").agg(F.count(F.lit(1)).alias("n_movies"))
-        .orderBy(F.desc("n_movies"), "director_id", "actor_id").limit(k)
+
+    def shared(casts: DataFrame, directors: DataFrame) -> DataFrame:
+        pairs = join_spread(casts, directors, "movie_id", "actor_id").select(
+            F.explode("directors").alias("director_id"), "actor_id"
+        )
+        return pairs.groupBy("director_id", "actor_id").agg(F.count(F.lit(1)).alias("n_movies"))
+
+    best = shared(casts, directors.filter(F.size("directors") <= FEW_DIRECTORS)).orderBy(F.desc("n_movies")).limit(k)
+    least = best.agg(F.when(F.count(F.lit(1)) == k, F.min("n_movies")).otherwise(1)).scalar()
+    directed = directors.select("movie_id", F.explode("directors").alias("director_id"))
+    busy_directors = directed.groupBy("director_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    busy_actors = casts.groupBy("actor_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    lists = directed.join(busy_directors, "director_id", "left_semi").groupBy("movie_id").agg(
+        F.collect_list("director_id").alias("directors")
+    )
+    return top_k(
+        shared(casts.join(busy_actors, "actor_id", "left_semi"), lists), k, F.desc("n_movies"), F.asc("director_id"), F.asc("actor_id")
     )
 
 

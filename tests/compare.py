@@ -69,3 +69,19 @@ def same_rows(got, want, rel=1e-9, ordered=False):
             elif u != v:
                 return False, f"{x} != {y}"
     return True, ""
+
+
+def largest_output(found) -> int:
+    """The most rows that any step made of a query that has run."""
+    plans, most = [found._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        node = plans.pop()
+        if node.nodeName().startswith("AdaptiveSparkPlan"):
+            plans.append(node.executedPlan())
+            continue
+        if "QueryStage" in node.nodeName():
+            plans.append(node.plan())
+        if node.metrics().contains("numOutputRows"):
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        plans += [node.children().apply(i) for i in range(node.children().size())]
+    return most
