@@ -440,7 +440,7 @@ def actor_career_span(spark: SparkSession, root: str) -> DataFrame:
     movies = t.raw("movies").filter(F.col("year").isNotNull()).select(
         F.col("id").alias("movie_id"), "year"
     )
-    return credits(t).join(movies, "movie_id").groupBy("actor_id").agg(
+    return join_spread(credits(t), movies, "movie_id", "actor_id").groupBy("actor_id").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count_distinct("movie_id").alias("n_movies"),
