@@ -398,7 +398,7 @@ def gender_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
     movies = t.raw("movies").filter(F.col("year").isNotNull()).select(
         F.col("id").alias("movie_id"), decade("year").alias("decade")
     )
-    per_decade = _gendered_credits(t).join(movies, "movie_id").groupBy("decade").agg(
+    per_decade = join_spread(_gendered_credits(t), movies, "movie_id", "actor_id").groupBy("decade").agg(
         F.count_if(F.col("gender") == "F").alias("n_f"),
         F.count_if(F.col("gender") == "M").alias("n_m"),
     )
@@ -524,7 +524,7 @@ def _decade_name_counts(t: Tables, by_gender: bool) -> DataFrame:
     )
     # Count credits per actor and decade before the name lookup: one row per
     # (actor, decade) reaches the actor join instead of one per credit.
-    per_actor = credits(t).join(movies, "movie_id").groupBy("decade", "actor_id").agg(
+    per_actor = join_spread(credits(t), movies, "movie_id", "actor_id").groupBy("decade", "actor_id").agg(
         F.count(F.lit(1)).alias("_c")
     )
     named = per_actor.join(actors, "actor_id")
@@ -556,7 +556,7 @@ def top_actors_by_decade(spark: SparkSession, root: str, n: int = 10) -> DataFra
     movies = t.raw("movies").filter(F.col("year").isNotNull()).select(
         F.col("id").alias("movie_id"), decade("year").alias("decade")
     )
-    counts = credits(t).join(movies, "movie_id").groupBy("decade", "actor_id").agg(
+    counts = join_spread(credits(t), movies, "movie_id", "actor_id").groupBy("decade", "actor_id").agg(
         F.count(F.lit(1)).alias("n_credits")
     )
     return rank_within(counts, ["decade"], F.desc("n_credits"), n, "actor_ranking").select(
@@ -655,7 +655,7 @@ def approx_distinct_actors_by_decade(spark: SparkSession, root: str, rsd: float
     movies = t.raw("movies").filter(F.col("year").isNotNull()).select(
         F.col("id").alias("movie_id"), decade("year").alias("decade")
     )
-    return t.raw("movie_roles").join(movies, "movie_id").groupBy("decade").agg(
+    return join_spread(t.raw("movie_roles"), movies, "movie_id", "actor_id").groupBy("decade").agg(
         F.approx_count_distinct("actor_id", rsd).alias("n_actors_est")
     )
 
