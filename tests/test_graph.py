@@ -8,7 +8,7 @@ from collections import deque
 import numpy as np
 import pytest
 
-from quarry.operators.graph import comembership_rank, component_labels, hop_distances
+from quarry.operators.graph import _Stepper, comembership_rank, component_labels, hop_distances
 from quarry.plans.graph import credit_incidence
 from quarry.sources.tables import Tables
 
@@ -142,6 +142,16 @@ def test_rank_matches_power_iteration(made_up):
         assert got[m] == pytest.approx(v, rel=1e-6, abs=1e-12)
 
 
+def test_rank_of_parts_without_links_takes_few_steps(spark, monkeypatch):
+    # Made-up memberships: two groups that nobody joins, and a member without links.
+    rows = [(m, 1) for m in range(3)] + [(m, 2) for m in range(10, 20)] + [(30, 3)]
+    steps, advance = [], _Stepper.advance
+    monkeypatch.setattr(_Stepper, "advance", lambda self, df: steps.append(1) or advance(self, df))
+    got = {r.member: r.score for r in comembership_rank(spark.createDataFrame(rows, "member long, group long")).collect()}
+    assert got == pytest.approx(_brute_rank(rows), rel=1e-6)
+    assert len(steps) < 50
+
+
 def test_credit_graph_components_on_tables(spark, odd):
     inc = credit_incidence(Tables(spark, odd))
     rows = [(r.actor_id, r.movie_id) for r in inc.collect()]
