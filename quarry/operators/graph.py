@@ -28,6 +28,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LARGE_KEY = 100_000  # rows of one key, about what a task sorts in a few megabytes
+
 
 class _Stepper:
     """Persist each new state, checkpoint periodically, release the old one."""
@@ -54,6 +56,21 @@ class _Stepper:
         return nxt
 
 
+def _with_least(rows: DataFrame, key: str, value: str, at_most: int | None = None) -> DataFrame:
+    """``rows`` with the least ``value`` of their ``key`` as ``least``; NULL keys are left out.
+
+    A key can belong to a large share of all rows.  The few that have at least
+    ``LARGE_KEY`` rows are sent to every task, so their rows stay where they are.
+    None are looked for if a key is known to have fewer, ``at_most``.
+    """
+    least = rows.groupBy(key).agg(F.min(value).alias("least"), F.count(F.lit(1)).alias("n"))
+    if at_most is not None and at_most < LARGE_KEY:
+        return rows.join(least.drop("n"), key)
+    large = F.broadcast(least.filter(F.col("n") >= LARGE_KEY).drop("n"))
+    others = rows.join(large, key, "left_anti").join(least.filter(F.col("n") < LARGE_KEY).drop("n"), key)
+    return rows.join(large, key).unionByName(others)
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Smallest node reachable from each node of an undirected edge list.
 
@@ -68,19 +85,17 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     links = edges.select(
         F.greatest(F.col(a), F.col(b)).alias("u"), F.least(F.col(a), F.col(b)).alias("v")
     ).filter("u <> v").distinct().checkpoint(eager=True)
-    before = None
+    before = (links.count(),)
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         links = (
-            both.join(smallest, "u").filter("v > u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+            _with_least(both, "u", "v", before[0]).filter("v > u")
+            .select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct()
         )
-        smallest = links.groupBy("u").agg(F.min("v").alias("m"))
         links = (
-            links.join(smallest, "u")
+            _with_least(links, "u", "v", before[0])
             .select(F.explode(F.array(
-                F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v"))
+                F.struct("u", F.col("least").alias("v")), F.struct(F.col("v").alias("u"), F.col("least").alias("v"))
             )).alias("e")).select("e.u", "e.v").filter("u <> v").distinct()
             .checkpoint(eager=True)
         )
@@ -105,8 +120,7 @@ def component_labels(
     components of those edges are the answer.  Returns ``(member, label)``.
     """
     pairs = incidence.select(F.col(member).alias("m"), F.col(group).alias("g"))
-    smallest = pairs.groupBy("g").agg(F.min("m").alias("first"))
-    found = connected_components(pairs.join(smallest, "g"), "m", "first")
+    found = connected_components(_with_least(pairs, "g", "m"), "m", "least")
     return found.select(F.col("node").alias(member), "label")
 
 

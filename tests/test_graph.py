@@ -7,7 +7,9 @@ from collections import deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators import graph
 from quarry.operators.graph import _Stepper, comembership_rank, component_labels, hop_distances
 from quarry.plans.graph import credit_incidence
 from quarry.sources.tables import Tables
@@ -125,6 +127,18 @@ def test_every_hop_of_a_chain_is_found(spark):
     }
 
 
+def test_members_of_a_large_group_stay_spread_over_tasks(spark, monkeypatch):
+    # Made-up memberships: 900 of 1000 members share group 0.
+    monkeypatch.setattr(graph, "LARGE_KEY", 100)
+    rows = spark.range(0, 1000, 1, 8).selectExpr("id AS member", "if(id < 900, 0, id) AS group")
+    found = graph._with_least(rows, "group", "member")
+    assert {(r.member, r.least) for r in found.collect()} == {(i, 0 if i < 900 else i) for i in range(1000)}
+    assert found.count() == 1000
+    tasks = found.filter("group = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) <= 125
+    assert {(r.member, r.label) for r in component_labels(rows).collect()} == {(i, 0 if i < 900 else i) for i in range(1000)}
+
+
 @pytest.mark.parametrize("source", [1, 200, 999])
 def test_distances_match_breadth_first_search(made_up, source):
     rows, df = made_up
