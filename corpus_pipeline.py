@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_passages
 from quarry.llm.mixing import mixing_rates, repeat_by_rate
-from quarry.llm.near_duplicates import near_duplicate_groups
+from quarry.llm.near_duplicates import if_small, near_duplicate_groups
 from quarry.llm.quality import score_quality
 from quarry.llm.queries import LANGUAGE_WEIGHTS
 from quarry.llm.token_shards import default_tokenizer, write_training_order
@@ -47,6 +47,12 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return place.join(numbers, "file").select("row", "doc_id", "text", key.alias("row_key"))
 
 
+def without_rows(keyed: DataFrame, dropped: DataFrame, folder: str) -> DataFrame:
+    """``keyed`` without the keys in ``dropped``, stored in ``folder`` first: texts need not move where those are few."""
+    dropped.write.parquet(folder)
+    return keyed.join(if_small(keyed.sparkSession.read.parquet(folder)), "row_key", "left_anti")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that read like those labelled good."""
     scored = score_quality(docs.select(other_columns(docs), "text", "doc_id"), spark.read.parquet(f"{root}/labels.parquet"))
@@ -56,14 +62,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The row with the smallest id of every near-duplicate group; repeated rows are copies too."""
     keyed = with_row_key(docs)
-    folder = job_dir(spark, "one_of_each_group")
     groups = near_duplicate_groups(keyed, "row_key").select(F.col("id").alias("row_key"), "component")
-    groups.write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component").agg(F.min_by("row_key", order).alias("row_key"))
-    repeated = groups.join(first, "row_key", "left_anti")
-    return as_before(keyed.join(repeated, "row_key", "left_anti"), docs)
+    repeated = groups.join(first, "row_key", "left_anti").select("row_key")
+    return as_before(without_rows(keyed, repeated, job_dir(spark, "one_of_each_group")), docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -71,7 +74,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     keyed = with_row_key(docs)
     found = find_passages(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), "row_key")
     leaked = found.filter(F.size("spans") > 0).select(F.col("id").alias("row_key"))
-    return as_before(keyed.join(leaked, "row_key", "left_anti"), docs)
+    return as_before(without_rows(keyed, leaked, job_dir(spark, "without_benchmarks")), docs)
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

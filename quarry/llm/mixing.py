@@ -24,6 +24,7 @@ from quarry.session import job_dir
 
 FEATURES = 4096
 TEXTS_PER_DOMAIN = 500
+TEXTS_AT_ONCE = 256
 TOLERANCE = 1e-4
 
 
@@ -41,12 +42,18 @@ def byte_pairs(column: pa.Array) -> np.ndarray:
 
 def train_domains(column: pa.Array, domain: np.ndarray, n_domains: int, steps: int = 200) -> np.ndarray:
     """Weights of a softmax regression on ``byte_pairs``; the last row is the bias."""
-    x = np.hstack([byte_pairs(column), np.ones((len(domain), 1), np.float32)])
+    parts = [slice(at, at + TEXTS_AT_ONCE) for at in range(0, len(domain), TEXTS_AT_ONCE)]
+    x = np.ones((len(domain), FEATURES + 1), np.float32)
+    for part in parts:
+        x[part, :-1] = byte_pairs(column[part])
     target = np.eye(n_domains)[domain]
     share = 1 / np.bincount(domain, minlength=n_domains)[domain][:, None] / n_domains
     weights = np.zeros((FEATURES + 1, n_domains))
     for _ in range(steps):
-        weights -= 4 * (x.T @ (share * (_softmax(x @ weights) - target)) + 1e-4 * weights)
+        slope = 1e-4 * weights
+        for part in parts:  # each is widened to double precision, which all at once would take three times the memory
+            slope += x[part].T @ (share[part] * (_softmax(x[part] @ weights) - target[part]))
+        weights -= 4 * slope
     return weights
 
 
@@ -68,8 +75,8 @@ def domain_memberships(docs: DataFrame, labelled: DataFrame, id_col: str, domain
     def membership(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             parts = []
-            for at in range(0, len(column), 256):
-                x = byte_pairs(column[at : at + 256])
+            for at in range(0, len(column), TEXTS_AT_ONCE):
+                x = byte_pairs(column[at : at + TEXTS_AT_ONCE])
                 parts.append(_softmax(x @ weights[:-1] + weights[-1]) if weights is not None else np.full((len(x), max(len(names), 1)), 1 / max(len(names), 1)))
             flat = np.concatenate(parts) if parts else np.zeros((0, max(len(names), 1)))
             yield pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * flat.shape[1], flat.ravel())

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from quarry.llm.blocks import split_rows
 from quarry.llm.words import distinct, hash_words, shingle_hashes
 from quarry.operators.graph import connected_components
-from quarry.session import job_dir
+from quarry.session import job_dir, scratch_dir
 
 BITMAP_WORDS = 16
 BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]
@@ -109,7 +109,7 @@ def _with_spread(grams: DataFrame) -> DataFrame:
     return grams.withColumn("spread", spread).filter("spread > 1")
 
 
-def _if_small(keys: DataFrame) -> DataFrame:
+def if_small(keys: DataFrame) -> DataFrame:
     """Stored ``keys``, sent to every task where they are few; more are joined by a shuffle."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
@@ -241,30 +241,18 @@ def _open_lists(members: DataFrame, known: DataFrame | None) -> DataFrame:
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
-) -> DataFrame:
-    """Group documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
-
-    Returns ``(id, n_shingles, component)`` with one row per input row;
-    ``component`` is the smallest id reachable over links.  Texts with fewer
-    than ``words`` words are one shingle; NULL and wordless texts have none
-    and link with nothing.  Equal texts are one group.  Rows sharing an id
-    are one document with several texts; a NULL id stays alone, with a NULL
-    component.  Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, folder: str, words: int, percent: int) -> DataFrame:
+    """The groups of ``docs``, read from tables that are kept in ``folder``."""
     spark = docs.sparkSession
-    folder = job_dir(spark, "near_duplicates")
-    slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    _summaries(slim, words, percent).write.parquet(f"{folder}/summaries")
+    _summaries(docs, words, percent).write.parquet(f"{folder}/summaries")
     summaries = spark.read.parquet(f"{folder}/summaries")
     known_sets = summaries.filter("same_set IS NOT NULL")
     _links_between_copies(known_sets).write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
-    unique = known_sets.join(_if_small(copies.select(F.col("b").alias("id"), "same_set")), ["id", "same_set"], "left_anti")
+    unique = known_sets.join(if_small(copies.select(F.col("b").alias("id"), "same_set")), ["id", "same_set"], "left_anti")
     _may_have_partner(unique, percent).write.parquet(f"{folder}/open")
     still_open = spark.read.parquet(f"{folder}/open")
-    sets = _profiles(slim.join(_if_small(still_open), "id", "left_semi"), folder, words, percent)
+    sets = _profiles(docs.join(if_small(still_open), "id", "left_semi"), folder, words, percent)
 
     own_share = (1 - F.col("n_shared") / F.col("n_shingles")).cast("float").alias("own_share")
     members = sets.select(F.explode("prefix").alias("shingle"), F.struct(own_share, "id", "n_shingles", "n_shared", "must_share").alias("x"))
@@ -296,3 +284,22 @@ def near_duplicate_groups(
     return summaries.select("id", "n_shingles").join(
         labels.withColumnRenamed("node", "id"), "id", "left"
     ).select("id", "n_shingles", F.coalesce("label", "id").alias("component"))
+
+
+def near_duplicate_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Group documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
+
+    Returns ``(id, n_shingles, component)`` with one row per input row;
+    ``component`` is the smallest id reachable over links.  Texts with fewer
+    than ``words`` words are one shingle; NULL and wordless texts have none
+    and link with nothing.  Equal texts are one group.  Rows sharing an id
+    are one document with several texts; a NULL id stays alone, with a NULL
+    component.  Other columns are ignored.
+    """
+    spark = docs.sparkSession
+    groups = job_dir(spark, "near_duplicate_groups")
+    with scratch_dir(spark, "near_duplicates") as folder:
+        _grouped(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), folder, words, percent).write.parquet(groups)
+    return spark.read.parquet(groups)

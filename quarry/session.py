@@ -9,6 +9,8 @@ if the setting is missing the caller must provide one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,17 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_dir(spark)}/quarry/{job}/{run_id or uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for tables that one job needs only while it runs; it goes when the job ends."""
+    folder = job_dir(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scale_conf(input_bytes: int, total_cores: int, partition_mb: int = 128) -> dict[str, str]:
     """Settings that size tasks for an input of ``input_bytes`` on ``total_cores``.
 

@@ -58,3 +58,13 @@ def test_all_stages_keep_the_callers_columns(spark, tmp_path, monkeypatch):
     assert [ids for _, ids, _ in stages] == [
         [*expected, 80, 81], expected, [i for i in expected if i != 5], [i for i in expected if i != 5]
     ]
+
+
+def test_texts_do_not_move_to_drop_a_few_rows(spark, tmp_path):
+    # Made-up texts: a copy and a leaked passage.
+    copied, leaked = (" ".join(f"{word}{i}" for i in range(30)) for word in ("copy", "leak"))
+    docs = _write_tables(spark, tmp_path, [(1, copied, "en"), (2, copied, "en"), (3, leaked, "en")], [leaked])
+    for stage, ids in ((corpus_pipeline.one_of_each_group, [1, 3]), (corpus_pipeline.without_benchmarks, [1, 2])):
+        kept = stage(spark, docs, str(tmp_path))
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == ids

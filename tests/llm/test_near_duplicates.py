@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 from quarry.llm.near_duplicates import near_duplicate_groups
+from quarry.session import shared_dir
 
 SCHEMA = "doc_id long, text string, id string, shingle int"
 
@@ -71,3 +73,9 @@ def test_repeated_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_the_groups_stay_on_disk(spark):
+    rows = [(i, " ".join(f"w{j}" for j in range(i % 5, 40)), "", 0) for i in range(50)]
+    assert near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).count() == 50
+    assert not list(Path(shared_dir(spark).removeprefix("file:"), "quarry", "near_duplicates").glob("*"))
