@@ -21,6 +21,12 @@ from quarry.llm.token_shards import default_tokenizer, write_training_order
 from quarry.session import job_dir
 
 MIN_QUALITY = 0.7
+TEXTS_PER_BATCH = 1000
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Python tasks get so many rows at once from now on; Spark's usual 10,000 whole texts fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
 
 
 def other_columns(docs: DataFrame) -> Column:
@@ -55,12 +61,14 @@ def without_rows(keyed: DataFrame, dropped: DataFrame, folder: str) -> DataFrame
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that read like those labelled good."""
+    send_few_texts(spark)
     scored = score_quality(docs.select(other_columns(docs), "text", "doc_id"), spark.read.parquet(f"{root}/labels.parquet"))
     return as_before(scored.filter(F.col("quality_score") >= MIN_QUALITY), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The row with the smallest id of every near-duplicate group; repeated rows are copies too."""
+    send_few_texts(spark)
     keyed = with_row_key(docs)
     groups = near_duplicate_groups(keyed, "row_key").select(F.col("id").alias("row_key"), "component")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
@@ -71,6 +79,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
+    send_few_texts(spark)
     keyed = with_row_key(docs)
     found = find_passages(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), "row_key")
     leaked = found.filter(F.size("spans") > 0).select(F.col("id").alias("row_key"))
@@ -79,6 +88,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated as often as the language weights ask for; none is lost."""
+    send_few_texts(spark)
     slim = docs.select(other_columns(docs), "doc_id", "text")
     rated = mixing_rates(slim, docs.select("doc_id", "lang"), LANGUAGE_WEIGHTS, keep_all=True)
     return as_before(repeat_by_rate(rated), docs)
@@ -86,6 +96,7 @@ def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def training_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Where each token sequence lies in the training order."""
+    send_few_texts(spark)
     return write_training_order(docs, job_dir(spark, "training_shards"), default_tokenizer())
 
 
