@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.samples import labelled_sample
+from quarry.llm.samples import fit_in_task
 from quarry.llm.words import text_buffer
 from quarry.session import job_dir
 
@@ -66,10 +66,15 @@ def domain_memberships(docs: DataFrame, labelled: DataFrame, id_col: str, domain
     """``docs`` with ``membership``: the probability of each domain, in the returned order."""
     names = sorted(r[0] for r in labelled.select(domain_col).distinct().dropna().collect())
     number = F.array_position(F.array(*map(F.lit, names)), F.col(domain_col)) - 1 if names else F.lit(None).cast("long")
-    sample, _ = labelled_sample(docs, labelled.select(id_col, number.alias("domain")), id_col, "domain", TEXTS_PER_DOMAIN)
-    weights = None
-    if len(sample):
-        weights = train_domains(sample["text"].combine_chunks(), np.array(sample["label"].to_pylist()), len(names))
+
+    def fit(sample: pa.Table, sizes: dict) -> dict:
+        column = sample["text"].combine_chunks()
+        return {"weights": train_domains(column, np.array(sample["label"].to_pylist()), len(names)).ravel()}
+
+    fitted, _ = fit_in_task(
+        docs, labelled.select(id_col, number.alias("domain")), id_col, "domain", TEXTS_PER_DOMAIN, fit, "weights array<double>"
+    )
+    weights = None if fitted is None else np.array(fitted["weights"]).reshape(-1, len(names))
 
     @F.arrow_udf("array<double>")
     def membership(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.samples import labelled_sample
+from quarry.llm.samples import fit_in_task
 
 PIECE_BYTES = 512
 DICTIONARY_BYTES = 256 << 10
@@ -74,6 +74,23 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(beta[0] / 0.1), float(beta[1])
 
 
+def _fit(sample: pa.Table, sizes: dict) -> dict | None:
+    """Dictionaries and curve from a labelled sample; None without two texts of each kind."""
+    texts = [text.as_buffer() for text in sample["text"]]
+    good = np.array(sample["label"].to_pylist(), float) == 1
+    of_class = {True: np.flatnonzero(good), False: np.flatnonzero(~good)}
+    if min(map(len, of_class.values())) < 2:
+        return None
+    dictionaries = [train_dictionary([texts[i].to_pybytes() for i in of_class[kind][::2]]) for kind in (True, False)]
+    rest = np.concatenate([of_class[True][1::2], of_class[False][1::2]])
+    # Weights restore the labels' own proportions.
+    share = {True: sizes[1] / len(of_class[True]), False: (sum(sizes.values()) - sizes[1]) / len(of_class[False])}
+    slope, offset = fit_curve(
+        size_differences([texts[i] for i in rest], *dictionaries), good[rest], np.array([share[bool(g)] for g in good[rest]])
+    )
+    return {"good": dictionaries[0], "bad": dictionaries[1], "slope": slope, "offset": offset}
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", per_class: int = TEXTS_PER_CLASS
 ) -> DataFrame:
@@ -85,20 +102,14 @@ def score_quality(
     counts as an empty text and scores where the dictionaries tie.  With
     labels of one kind only, or none, every text scores their share.
     """
-    sample, sizes = labelled_sample(docs, labels, id_col, label_col, per_class)
-    texts = [t.encode() for t in sample["text"].to_pylist()]
-    good = np.array(sample["label"].to_pylist(), float) == 1
-    of_class = {True: np.flatnonzero(good), False: np.flatnonzero(~good)}
-    total = sum(sizes.values())
-    if min(map(len, of_class.values())) < 2:
-        return docs.withColumn("quality_score", F.lit(sizes.get(1, 0) / total if total else 0.5))
-    dictionaries = [train_dictionary([texts[i] for i in of_class[kind][::2]]) for kind in (True, False)]
-    rest = np.concatenate([of_class[True][1::2], of_class[False][1::2]])
-    # Weights restore the labels' own proportions.
-    share = {True: sizes[1] / len(of_class[True]), False: (total - sizes[1]) / len(of_class[False])}
-    slope, offset = fit_curve(
-        size_differences([texts[i] for i in rest], *dictionaries), good[rest], np.array([share[bool(g)] for g in good[rest]])
+    fitted, sizes = fit_in_task(
+        docs, labels, id_col, label_col, per_class, _fit, "good binary, bad binary, slope double, offset double"
     )
+    if fitted is None:
+        total = sum(sizes.values())
+        return docs.withColumn("quality_score", F.lit(sizes.get(1, 0) / total if total else 0.5))
+    dictionaries = bytes(fitted["good"]), bytes(fitted["bad"])
+    slope, offset = fitted["slope"], fitted["offset"]
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

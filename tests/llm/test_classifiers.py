@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.mixing import mixing_rates, repeat_by_rate
+from quarry.llm.mixing import domain_memberships, mixing_rates, repeat_by_rate
 from quarry.llm.quality import score_quality
 from quarry.llm.toxicity import score_toxicity
 
@@ -119,3 +120,19 @@ def test_mixing_without_domains_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, lang string")
     assert mixing_rates(docs, none, {"en": 1.0}).first().rate == 1.0
     assert mixing_rates(docs.limit(0), none, {"en": 1.0}).count() == 0
+
+
+def test_quality_and_mixing_send_no_texts_to_the_driver(spark, monkeypatch):
+    texts = ["a calm and careful sentence " * 5, "win win win now " * 9]
+    docs = spark.createDataFrame([(i, f"{texts[i % 2]}{i}") for i in range(40)], "doc_id long, text string")
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).alias("quality"), F.when(F.col("doc_id") % 2 == 0, "en").otherwise("xx").alias("lang"))
+
+    def refuse(rows):
+        raise AssertionError(f"sent to the driver: {rows.columns}")
+
+    monkeypatch.setattr(type(docs), "toArrow", refuse)
+    scored = score_quality(docs, labels)
+    assert all((r["quality_score"] > 0.5) == (r["doc_id"] % 2 == 0) for r in scored.collect())
+    found, names = domain_memberships(docs, labels, "doc_id", "lang")
+    assert names == ["en", "xx"]
+    assert all(int(np.argmax(r["membership"])) == r["doc_id"] % 2 for r in found.collect())
