commerce_load: read and shuffle each table once

Symptom: loading a table read its file twice and moved all of its columns through three shuffles.
Evidence: on 0.07 GB the load read 3,335,248 rows for 1.67 million stored ones and wrote 467 MB of shuffles; the distinct rows were built once for the output and once to count the rows of each key, then shuffled again to join the two.
Fix: keep the distinct rows, find the keys that several rows claim from them, and join only those keys back; Spark sends them to every task if they are few and shuffles otherwise. film_load shares this code.
Effect: at 1 GB of input CPU 884 -> 813 s, shuffle 4.76 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 5.65 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 117 -> 75 MB; at 6 GB of input CPU 2345 -> 1829 s, shuffle 28.57 -> 12.15 GB, spill 0.00 -> 0.00 GB, read 30.71 -> 34.14 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 818 -> 867 s, shuffle 4.68 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 5.55 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 117 -> 75 MB.

@@ -9,10 +9,12 @@ output and produces the same tables.
 
 Per table the work is one aggregation over all columns (the distinct rows
 with their copy counts) and one aggregation on the key (how many distinct
-rows claim it), joined back on the key.  Both are partial aggregates, so a
-key or row repeated a very large number of times never gathers in one task.
-The classified rows are persisted once and feed the clean output, the
-quarantine output and the counts.
+rows claim it).  Both are partial aggregates, so a key or row repeated a very
+large number of times never gathers in one task.  The distinct rows are
+persisted, so the input is read and shuffled once.  Only the keys claimed by
+several rows are joined back.  They are persisted first: Spark then knows how
+many there are, and moves the rows for the join only if the keys are too many
+to send to every task.
 """
 
 from __future__ import annotations
@@ -62,30 +64,38 @@ def default_output(spark: SparkSession, job: str, root: str) -> str:
     return job_dir(spark, job, run_id=tag)
 
 
-def classify(raw: DataFrame, key: tuple[str, ...], keyed: bool = True) -> DataFrame:
-    """Distinct rows with ``_copies`` and ``_quarantined``.
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    """Each row of ``raw`` once, with its number of ``_copies``."""
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def contested_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The keys that two or more of the distinct ``rows`` have, as ``_k_`` columns."""
+    claims = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in key]).agg(
+        F.count(F.lit(1)).alias("_claims")
+    )
+    return claims.filter(F.col("_claims") > 1)
+
+
+def classify(rows: DataFrame, key: tuple[str, ...], contested: DataFrame | None = None) -> DataFrame:
+    """The distinct ``rows`` with ``_quarantined``.
 
     A row is quarantined when a key column is NULL or, for keyed tables,
-    when another distinct row has the same key.
+    when its key is among the ``contested`` ones.
     """
-    cols = raw.columns
-    rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     null_key = F.lit(False)
     for k in key:
         null_key = null_key | F.col(k).isNull()
-    if not keyed:
+    if contested is None:
         return rows.withColumn("_quarantined", null_key)
-    claims = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in key]).agg(
-        F.count(F.lit(1)).alias("_claims")
-    )
     cond = None
     for k in key:
-        c = rows[k] == claims[f"_k_{k}"]
+        c = rows[k] == contested[f"_k_{k}"]
         cond = c if cond is None else cond & c
     return (
-        rows.join(claims, cond, "left")
-        .withColumn("_quarantined", null_key | (F.coalesce(F.col("_claims"), F.lit(1)) > 1))
-        .select(*cols, "_copies", "_quarantined")
+        rows.join(contested, cond, "left")
+        .withColumn("_quarantined", null_key | F.col("_claims").isNotNull())
+        .select(*rows.columns, "_quarantined")
     )
 
 
@@ -95,8 +105,13 @@ def load_tables(spark: SparkSession, root: str, names: tuple[str, ...], out: str
     summary = []
     for name in names:
         raw = t.raw(name)
-        keyed = KEYS[name] is not None
-        rows = classify(raw, LOAD_KEYS[name], keyed=keyed).persist(StorageLevel.MEMORY_AND_DISK)
+        key = LOAD_KEYS[name]
+        distinct = distinct_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        contested = None
+        if KEYS[name] is not None:
+            contested = contested_keys(distinct, key).persist(StorageLevel.MEMORY_AND_DISK)
+            contested.count()
+        rows = classify(distinct, key, contested)
         cols = raw.columns
         rows.filter(~F.col("_quarantined")).select(*cols).write.mode("overwrite").parquet(
             f"{out}/{name}"
@@ -110,7 +125,9 @@ def load_tables(spark: SparkSession, root: str, names: tuple[str, ...], out: str
             F.count_if("_quarantined").alias("quar"),
             F.count_if(~F.col("_quarantined")).alias("written"),
         ).first()
-        rows.unpersist()
+        if contested is not None:
+            contested.unpersist()
+        distinct.unpersist()
         summary.append(
             (name, int(counts["read"] or 0), int(counts["dup"] or 0), int(counts["quar"]),
              int(counts["written"]))
