director_actor_pairs: form only the pairs that can be among the best

Symptom: finding the 100 best pairs moved about seven times more data through shuffles than the tables hold.
Evidence: on 0.04 GB the query wrote 297 MB of shuffles. It formed all 3.8 million pairs of movies with few directors just to learn how many movies a good pair shares, and removed repeated credits three times over.
Fix: learn that number from the 100 actors with the most movies (k of them, so the list stays small at any size), and use the same null filter wherever the casts are used, so that Spark shuffles them once and reuses the result. The best pairs stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 445 s, shuffle 2.95 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.65 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 646 -> 436 MB; at 6 GB of input CPU 3127 -> 1922 s, shuffle 18.41 -> 7.06 GB, spill 0.02 -> 0.00 GB, read 5.65 -> 3.87 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 597 -> 513 s, shuffle 2.40 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -26,7 +26,6 @@ from quarry.operators.relational import folded_counts, join_spread, rank_within,
 from quarry.sources.tables import Tables
 
 CREDIT = ("actor_id", "movie_id", "role")
-FEW_DIRECTORS = 10
 
 
 def credits(t: Tables) -> DataFrame:
@@ -569,10 +568,10 @@ def director_actor_pairs(spark: SparkSession, root: str, k: int = 100) -> DataFr
 
     A pair shares a movie when the director is in its ``director_ids`` and
     the actor has a credit in it; actor ids missing from ``actors`` count.
-    A large cast with many directors makes very many pairs, nearly all of them
-    for that one movie.  The movies with few directors are therefore counted
-    first: the ``k``-th best pair there shares ``least`` movies, so directors and
-    actors with fewer movies than that cannot be in the result.
+    Nearly all pairs share a movie or two, so few are formed: first those of the
+    ``k`` actors with the most movies.  The ``k``-th best of these shares ``least``
+    movies, so directors and actors with fewer movies than that cannot be in the
+    result.
     """
     t = Tables(spark, root)
     casts = t.clean("movie_roles", "movie_id", "actor_id")
@@ -586,11 +585,15 @@ def director_actor_pairs(spark: SparkSession, root: str, k: int = 100) -> DataFr
         )
         return pairs.groupBy("director_id", "actor_id").agg(F.count(F.lit(1)).alias("n_movies"))
 
-    best = shared(casts, directors.filter(F.size("directors") <= FEW_DIRECTORS)).orderBy(F.desc("n_movies")).limit(k)
+    # The same filter in every use of the casts lets Spark build them once.
+    casts = casts.filter("movie_id IS NOT NULL AND actor_id IS NOT NULL")
+    careers = casts.groupBy("actor_id").agg(F.count(F.lit(1)).alias("n"))
+    leaders = F.broadcast(top_k(careers, k, F.desc("n"), F.asc("actor_id")))
+    best = shared(casts.join(leaders, "actor_id", "left_semi"), directors).orderBy(F.desc("n_movies")).limit(k)
     least = best.agg(F.when(F.count(F.lit(1)) == k, F.min("n_movies")).otherwise(1)).scalar()
     directed = directors.select("movie_id", F.explode("directors").alias("director_id"))
     busy_directors = directed.groupBy("director_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
-    busy_actors = casts.groupBy("actor_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    busy_actors = careers.filter(F.col("n") >= least)
     lists = directed.join(busy_directors, "director_id", "left_semi").groupBy("movie_id").agg(
         F.collect_list("director_id").alias("directors")
     )

@@ -71,6 +71,28 @@ def same_rows(got, want, rel=1e-9, ordered=False):
     return True, ""
 
 
+def steps(found) -> list:
+    """The steps of a query that has run, those of its subqueries included; a reused exchange has none."""
+    plans, done = [found._jdf.queryExecution().executedPlan()], []
+    while plans:
+        node = plans.pop()
+        if node.nodeName().startswith("AdaptiveSparkPlan"):
+            plans.append(node.executedPlan())
+            continue
+        if "QueryStage" in node.nodeName():
+            plans.append(node.plan())
+        done.append(node)
+        for more in (node.children(), node.subqueries()):
+            plans += [more.apply(i) for i in range(more.size())]
+    return done
+
+
+def shuffled_rows(found) -> int:
+    """How many rows a query that has run wrote to shuffles."""
+    written = "shuffleRecordsWritten"
+    return sum(s.metrics().apply(written).value() for s in steps(found) if s.nodeName() == "Exchange" and s.metrics().contains(written))
+
+
 def largest_output(found) -> int:
     """The most rows that any step made of a query that has run."""
     plans, most = [found._jdf.queryExecution().executedPlan()], 0

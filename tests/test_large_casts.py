@@ -2,28 +2,43 @@
 
 from __future__ import annotations
 
-from compare import largest_output
+from compare import largest_output, shuffled_rows
 
 from quarry.operators.relational import deal_rows, frequent_keys, join_spread
 from quarry.plans.film import director_actor_pairs
 from quarry.sources.schemas import SCHEMAS
 
 
-def test_a_large_cast_does_not_meet_all_of_its_directors(spark, tmp_path):
-    # Made-up catalog: movie 0 has 40 directors and 300 actors, the others one of each.
-    directed = {0: list(range(40))} | {i: [i % 10] for i in range(1, 31)}
-    roles = [(0, a) for a in range(300)] + [(i, i % 10) for i in range(1, 31)]
+def write_catalog(spark, folder, directed, roles):
     for name, rows in (
         ("movies", [{"id": i, "name": "m", "director_ids": d} for i, d in directed.items()]),
         ("movie_roles", [{"movie_id": m, "actor_id": a} for m, a in roles]),
     ):
         full = [{f.name: row.get(f.name) for f in SCHEMAS[name].fields} for row in rows]
-        spark.createDataFrame(full, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+        spark.createDataFrame(full, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_large_cast_does_not_meet_all_of_its_directors(spark, tmp_path):
+    # Made-up catalog: movie 0 has 40 directors and 300 actors, the others one of each.
+    directed = {0: list(range(40))} | {i: [i % 10] for i in range(1, 31)}
+    roles = [(0, a) for a in range(300)] + [(i, i % 10) for i in range(1, 31)]
+    write_catalog(spark, tmp_path, directed, roles)
     found = director_actor_pairs(spark, str(tmp_path), k=10)
     assert [tuple(r) for r in found.collect()] == [(i, i, 4) for i in range(10)]
     assert 0 < largest_output(found) < 1_000
 
 
+def test_casts_are_shuffled_only_to_find_busy_actors(spark, tmp_path):
+    # Made-up catalog: ten pairs share five movies each; all others meet once, or lack an id.
+    directed = {i: [i % 10] for i in range(50)} | {i: [i] for i in range(50, 300)} | {300: [0, None], 301: None}
+    roles = [(i, i % 10) for i in range(50)] + [(i, 20 * i + a) for i in range(50, 300) for a in range(20)]
+    roles += [(i, None) for i in range(50)] + [(None, i % 10) for i in range(50)] + [(301, 0), (999, 0)]
+    write_catalog(spark, tmp_path, directed, roles * 2)
+    found = director_actor_pairs(spark, str(tmp_path), k=10)
+    assert [tuple(r) for r in found.collect()] == [(i, i, 5) for i in range(10)]
+    assert 0 < shuffled_rows(found) < 4 * len(roles)
+
+
 def test_a_frequent_key_is_dealt_over_tasks(spark):
     rows = spark.range(1000).selectExpr("if(id < 900, 1, id) AS key", "id AS member")
     lookup = spark.range(1, 990).selectExpr("id AS key", "id * 2 AS double")
