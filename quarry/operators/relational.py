@@ -61,12 +61,18 @@ def copy_to_parts(lookup: DataFrame, frequent: DataFrame, key: str) -> DataFrame
 
 
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, by: str,
-                part_rows: int = ROWS_PER_PART) -> DataFrame:
-    """Inner join on ``key``; no key brings much more than ``part_rows`` rows to one task."""
+                part_rows: int = ROWS_PER_PART, keep_part: bool = False) -> DataFrame:
+    """Inner join on ``key``; no key brings much more than ``part_rows`` rows to one task.
+
+    Rows that agree on ``key`` and ``by`` meet in one task.  With ``keep_part`` the
+    result has ``_part``, and grouping by these three columns needs no shuffle.
+    """
     frequent = frequent_keys(rows, key, part_rows)
-    return deal_rows(rows, frequent, key, by).join(
-        copy_to_parts(lookup, frequent, key), [key, "_part"]
-    ).drop("_part")
+    dealt, copies = deal_rows(rows, frequent, key, by), copy_to_parts(lookup, frequent, key)
+    if keep_part:
+        # The grouping sorts the rows; hashing the few lookup rows saves a sort for the join.
+        return dealt.join(copies.hint("shuffle_hash"), [key, "_part"])
+    return dealt.join(copies, [key, "_part"]).drop("_part")
 
 
 def folded_counts(df: DataFrame, col: str, keys: list[str] | None = None,

@@ -16,7 +16,7 @@ or a rank limit below the shuffle (see ``quarry.operators.relational``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import safe_share
@@ -434,15 +434,21 @@ def busiest_years(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def actor_career_span(spark: SparkSession, root: str) -> DataFrame:
-    """First and last credited year, distinct movies and credits per actor id."""
+    """First and last credited year, distinct movies and credits per actor id.
+
+    After the join an actor's credits in a movie are in one task, so the first of
+    them is marked there and movies are counted without a shuffle of their own.
+    """
     t = Tables(spark, root)
     movies = t.raw("movies").filter(F.col("year").isNotNull()).select(
         F.col("id").alias("movie_id"), "year"
     )
-    return join_spread(credits(t), movies, "movie_id", "actor_id").groupBy("actor_id").agg(
+    dated = join_spread(credits(t), movies, "movie_id", "actor_id", keep_part=True)
+    same_movie = Window.partitionBy("actor_id", "movie_id", "_part").orderBy("year")
+    return dated.withColumn("_nth", F.row_number().over(same_movie)).groupBy("actor_id").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.count_distinct("movie_id").alias("n_movies"),
+        F.count_if(F.col("_nth") == 1).alias("n_movies"),
         F.count(F.lit(1)).alias("n_credits"),
     )
 

@@ -5,15 +5,20 @@ from __future__ import annotations
 from compare import largest_output, shuffled_rows
 
 from quarry.operators.relational import deal_rows, frequent_keys, join_spread
-from quarry.plans.film import director_actor_pairs
+from quarry.plans.film import actor_career_span, director_actor_pairs
 from quarry.sources.schemas import SCHEMAS
 
 
 def write_catalog(spark, folder, directed, roles):
-    for name, rows in (
-        ("movies", [{"id": i, "name": "m", "director_ids": d} for i, d in directed.items()]),
-        ("movie_roles", [{"movie_id": m, "actor_id": a} for m, a in roles]),
-    ):
+    write_tables(
+        spark, folder,
+        movies=[{"id": i, "name": "m", "director_ids": d} for i, d in directed.items()],
+        movie_roles=[{"movie_id": m, "actor_id": a} for m, a in roles],
+    )
+
+
+def write_tables(spark, folder, **tables):
+    for name, rows in tables.items():
         full = [{f.name: row.get(f.name) for f in SCHEMAS[name].fields} for row in rows]
         spark.createDataFrame(full, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
 
@@ -39,6 +44,29 @@ def test_casts_are_shuffled_only_to_find_busy_actors(spark, tmp_path):
     assert 0 < shuffled_rows(found) < 4 * len(roles)
 
 
+def test_movies_of_a_career_are_counted_without_a_shuffle_of_their_own(spark, tmp_path):
+    # Made-up catalog: movie 0 is listed with two years, movie 1 with none; roles and ids can be missing.
+    years = [(0, 1990), (0, 1995), (1, None)] + [(i, 1900 + i) for i in range(2, 50)]
+    roles = [(m, a, None) for m in range(2, 50) for a in range(100)]
+    roles += [(0, 1, "x"), (0, 1, "y"), (0, 1, "y"), (1, 1, "x"), (2, 1, "x"), (3, None, "x"), (3, None, "y"), (None, 1, "x"), (1, 200, "x")]
+    write_tables(
+        spark, tmp_path,
+        movies=[{"id": i, "name": "m", "year": y} for i, y in years],
+        movie_roles=[{"movie_id": m, "actor_id": a, "role": r} for m, a, r in roles],
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many movies
+    try:
+        found = actor_career_span(spark, str(tmp_path))
+        spans = {tuple(r) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert spans == {(a, 1902, 1949, 48, 48) for a in range(100) if a != 1} | {
+        (1, 1902, 1995, 49, 53), (None, 1903, 1903, 1, 2)
+    }
+    assert 0 < shuffled_rows(found) < 2.5 * len(roles)
+
+
 def test_a_frequent_key_is_dealt_over_tasks(spark):
     rows = spark.range(1000).selectExpr("if(id < 900, 1, id) AS key", "id AS member")
     lookup = spark.range(1, 990).selectExpr("id AS key", "id * 2 AS double")
